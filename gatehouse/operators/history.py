@@ -14,7 +14,7 @@ Two timelines are kept: ``literal`` reproduces the three steps exactly
 after the student's previous maximum.
 
 The steps are a fold over calls, but only within one student, so the fold
-runs per student with ``applyInPandas`` and all students in parallel. Failed
+runs per student, all students in parallel over sorted partitions. Failed
 calls couple students; they are found by a short fixed point whose rounds
 are Spark jobs.
 """
@@ -161,33 +161,62 @@ def _apply_call(rows: list[dict], snaps: list[dict], mode: str) -> bool:
     return True
 
 
-def _fold_student(pdf: pd.DataFrame, mode: str) -> pd.DataFrame:
-    key = pdf["external_ref"].iloc[0]
-    state = pdf[pdf["kind"] == "state"]
-    rows = [
-        {c: r[c] for c in ("student_sk", "full_name", "program_code", "section", "effective_from", "effective_to",
-                           "is_current", "version_no", "row_hash", "feed_id", "position")}
-        for r in state.to_dict("records")
-    ]
-    for r in rows:
-        r["version_no"] = int(r["version_no"])
-        r["is_current"] = bool(r["is_current"])
-    snaps = pdf[pdf["kind"] == "snap"].sort_values(["feed_id", "position"]).to_dict("records")
+_ROW_FIELDS = ("student_sk", "full_name", "program_code", "section", "effective_from", "effective_to",
+               "is_current", "version_no", "row_hash", "feed_id", "position")
+
+
+def _fold_student(key: str, records: list[dict], mode: str, out: list[dict]) -> None:
+    """Apply every call of one student in order, appending its rows and failed calls to ``out``."""
+    rows = []
     by_call: dict[int, list[dict]] = defaultdict(list)
-    for s in snaps:
-        by_call[int(s["feed_id"])].append(s)
-    out = []
+    for r in records:
+        if r["kind"] == "state":
+            row = {c: r[c] for c in _ROW_FIELDS}
+            row["version_no"] = int(row["version_no"])
+            row["is_current"] = bool(row["is_current"])
+            rows.append(row)
+        else:
+            by_call[int(r["feed_id"])].append(r)
     for feed_id in sorted(by_call):
-        if not _apply_call(rows, by_call[feed_id], mode):
-            out.append({"kind": "dup", "feed_id": feed_id})
+        snaps = sorted(by_call[feed_id], key=lambda x: x["position"])
+        if not _apply_call(rows, snaps, mode):
+            out.append({"kind": "dup", "external_ref": key, "feed_id": feed_id})
     for r in rows:
-        out.append({"kind": "row", **r})
-    res = pd.DataFrame(out, columns=[c for c in FOLD_COLUMNS if c != "external_ref"])
-    res.insert(1, "external_ref", key)
-    return res
+        out.append({"kind": "row", "external_ref": key, **r})
+
+
+def _nullable(v):
+    # Arrow hands missing values to pandas as NaN or NaT; the fold wants None.
+    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
+
+
+def _fold_partition(batches, mode: str):
+    """Fold the students of one partition, which arrive sorted by student."""
+    key, records, out = None, [], []
+    for pdf in batches:
+        for r in pdf.to_dict("records"):
+            r = {k: _nullable(v) for k, v in r.items()}
+            if r["external_ref"] != key:
+                if records:
+                    _fold_student(key, records, mode, out)
+                key, records = r["external_ref"], []
+            records.append(r)
+        if len(out) >= 10000:
+            yield pd.DataFrame(out, columns=FOLD_COLUMNS)
+            out = []
+    if records:
+        _fold_student(key, records, mode, out)
+    if out:
+        yield pd.DataFrame(out, columns=FOLD_COLUMNS)
 
 
 def _fold(snaps: DataFrame, state: DataFrame, mode: str) -> DataFrame:
+    """Run the fold for every student: history rows plus one ``dup`` row per failing call.
+
+    Rows are hash-partitioned on the student and sorted within partitions, so
+    each Python worker streams through whole students in order; no group is
+    materialised beyond one student's rows.
+    """
     s = snaps.select(
         F.lit("snap").alias("kind"), "external_ref", F.lit(None).cast("long").alias("student_sk"), *TRACKED,
         "effective_from", F.lit(None).cast("date").alias("effective_to"), F.lit(None).cast("boolean").alias("is_current"),
@@ -198,13 +227,15 @@ def _fold(snaps: DataFrame, state: DataFrame, mode: str) -> DataFrame:
         "is_current", "version_no", "row_hash", F.lit(None).cast("long").alias("feed_id"),
         F.lit(None).cast("int").alias("position"),
     )
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fold_student(pdf, mode)[FOLD_COLUMNS]
 
-    return s.unionByName(h).groupBy("external_ref").applyInPandas(fold, FOLD_SCHEMA)
+    def fold(batches):
+        return _fold_partition(batches, mode)
 
+    both = s.unionByName(h).repartition("external_ref").sortWithinPartitions("external_ref")
+    return both.mapInPandas(fold, FOLD_SCHEMA)
 
-def resolve_failed_calls(spark: SparkSession, snaps: DataFrame, state: DataFrame, mode: str) -> DataFrame:
+
+def resolve_failed_calls(spark: SparkSession, snaps: DataFrame, state: DataFrame, mode: str):
     """Calls that fail because one student has two new or two changed snapshots in them.
 
     Whether a call fails depends on the history left by the calls before it,
@@ -213,15 +244,18 @@ def resolve_failed_calls(spark: SparkSession, snaps: DataFrame, state: DataFrame
     failing call c. Its verdict is exact, and so is every verdict before the
     next call sharing a student with c, since no wrong application can reach
     them; those are fixed and the next round starts from there.
+
+    Returns the failed calls and the history rows of the last fold, which
+    applied every other call.
     """
     failed = spark.createDataFrame([], "feed_id long")
     refs = snaps.select("feed_id", "external_ref").distinct()
     while True:
-        out = _fold(snaps.join(failed, "feed_id", "left_anti"), state, mode)
+        out = checkpointed(_fold(snaps.join(failed, "feed_id", "left_anti"), state, mode))
         new = out.filter(F.col("kind") == "dup").select("feed_id").distinct().join(failed, "feed_id", "left_anti")
         first = new.agg(F.min("feed_id").alias("c")).first()["c"]
         if first is None:
-            return failed
+            return failed, out.filter(F.col("kind") == "row")
         touched = refs.filter(F.col("feed_id") == first).select("external_ref")
         nxt = (
             refs.join(touched, "external_ref", "left_semi")
@@ -242,10 +276,8 @@ def merge_history(spark: SparkSession, calls: DataFrame, state: DataFrame, mode:
     get a ``student_sk`` above the state's maximum) and one row per call with
     ``outcome`` applied or failed and the ``reason``.
     """
-    snaps = student_hash(snapshot_rows(calls))
-    failed = resolve_failed_calls(spark, snaps, state, mode)
-    out = _fold(snaps.join(failed, "feed_id", "left_anti"), state, mode).filter(F.col("kind") == "row")
-    out = checkpointed(out)
+    snaps = checkpointed(student_hash(snapshot_rows(calls)))
+    failed, out = resolve_failed_calls(spark, snaps, state, mode)
     kept = out.filter(F.col("student_sk").isNotNull())
     fresh = assign_keys(out.filter(F.col("student_sk").isNull()), state, "student_sk", ["external_ref", "feed_id", "position"])
     history = kept.select(*HISTORY_COLUMNS).unionByName(fresh.select(*HISTORY_COLUMNS))

@@ -98,6 +98,7 @@ class ImportPlan:
     batches: DataFrame  # batch_id, batch_seq, first_loaded_at, staged_rows, action
     failed: DataFrame  # batch_id, error_message
     facts: DataFrame  # new facts, FACT_PUNCH columns
+    cached: DataFrame | None = None  # intermediate kept in memory until the facts are written
 
 
 def _duplicate_message(key: Column, times: Column) -> Column:
@@ -166,33 +167,40 @@ def plan_import(
 ) -> ImportPlan:
     """Decide every upload's outcome and the facts it inserts, as one plan.
 
-    Uploads are handled in order of their smallest ``stg_id``. The accepted
-    rows are shuffled once on the event key; both the per-upload counts and
-    the choice of the first upload inserting each event reuse that
-    partitioning. Events already in ``existing_facts`` are never new.
+    Uploads are handled in order of their smallest ``stg_id``. The staged
+    rows are shuffled once on card, time and device; the user join is a
+    broadcast when the user table is small enough, the per-upload counts and
+    the choice of the first upload inserting each event all reuse that
+    partitioning. A card used for a large share of all punches is spread by
+    its punch times. Events already in ``existing_facts`` are never new.
     """
-    batches = with_batch_actions(batch_summary(staged), log, operation)
+    batches = checkpointed(with_batch_actions(batch_summary(staged), log, operation))
     todo = batches.filter(F.col("action") == "import").select("batch_id", "batch_seq")
-    screened = screen_staged(staged.join(todo, "batch_id"), users)
+    # One shuffle of the staged rows, on columns every later grouping contains:
+    # a user has one card, so (card, user) groups exactly like the user alone.
+    raw_key = ["user_external_ref", "punch_at", "device_id"]
+    rows = staged.join(todo, "batch_id").repartition(*raw_key)
+    screened = screen_staged(rows, users)
     accepted = screened.filter(F.col("reason").isNull()).select(
-        "user_id", "punch_at", "device_id", F.col("direction_norm").alias("direction"), "batch_id", "batch_seq"
+        "user_external_ref", "user_id", "punch_at", "device_id", F.col("direction_norm").alias("direction"),
+        "batch_id", "batch_seq",
     )
+    group_key = ["user_external_ref", *EVENT_KEY]
     per_upload = (
-        accepted.repartition(*EVENT_KEY)
-        .groupBy(*EVENT_KEY, "batch_id", "batch_seq")
-        .agg(F.count(F.lit(1)).alias("n"))
+        accepted.groupBy(*group_key, "batch_id", "batch_seq").agg(F.count(F.lit(1)).alias("n")).persist()
     )
     known = existing_facts.select(*EVENT_KEY)
     contested = (
         per_upload.filter(F.col("n") >= 2).select(*EVENT_KEY).distinct().join(known, EVENT_KEY, "left_anti")
     )
-    contenders = checkpointed(per_upload.join(contested, EVENT_KEY, "left_semi"))
+    contenders = checkpointed(per_upload.drop("user_external_ref").join(contested, EVENT_KEY, "left_semi"))
     failed = checkpointed(failed_batches(contenders, spark))
 
     firsts = (
-        per_upload.join(F.broadcast(failed.select("batch_id")), "batch_id", "left_anti")
-        .groupBy(*EVENT_KEY)
+        per_upload.join(failed.select("batch_id"), "batch_id", "left_anti")
+        .groupBy(*group_key)
         .agg(F.min_by("batch_id", "batch_seq").alias("batch_id"))
+        .drop("user_external_ref")
         .join(known, EVENT_KEY, "left_anti")
     )
     facts = firsts.select(
@@ -202,7 +210,7 @@ def plan_import(
         F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"),
         F.to_date("punch_at").alias("punch_date"),
     )
-    return ImportPlan(batches=batches, failed=failed, facts=facts)
+    return ImportPlan(batches=batches, failed=failed, facts=facts, cached=per_upload)
 
 
 def collapse_run_log(events: DataFrame) -> DataFrame:
@@ -297,6 +305,8 @@ def run_import(
         .write.mode("append").parquet(log_path)
 
     write_facts(plan.facts, facts_path)
+    if plan.cached is not None:
+        plan.cached.unpersist()
     if stop_after_facts:
         return ImportRun(attempts.select("batch_id", "log_id"), facts_path, log_path)
 
