@@ -202,12 +202,26 @@ def _fold_partition(batches, mode: str):
                 key, records = r["external_ref"], []
             records.append(r)
         if len(out) >= 10000:
-            yield pd.DataFrame(out, columns=FOLD_COLUMNS)
+            yield _frame(out)
             out = []
     if records:
         _fold_student(key, records, mode, out)
     if out:
-        yield pd.DataFrame(out, columns=FOLD_COLUMNS)
+        yield _frame(out)
+
+
+_TEXT = ("kind", "external_ref", "full_name", "program_code", "section", "row_hash")
+_DTYPES = {"student_sk": "Int64", "version_no": "Int32", "feed_id": "Int64", "position": "Int32", "is_current": "boolean"}
+
+
+def _frame(out: list[dict]) -> pd.DataFrame:
+    pdf = pd.DataFrame(out, columns=FOLD_COLUMNS)
+    for c, t in _DTYPES.items():
+        pdf[c] = pdf[c].astype(t)
+    for c in _TEXT:
+        # A column of only missing values would otherwise be inferred as float.
+        pdf[c] = pdf[c].astype(object).where(pdf[c].notna(), None)
+    return pdf
 
 
 def _fold(snaps: DataFrame, state: DataFrame, mode: str) -> DataFrame:
