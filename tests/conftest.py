@@ -52,15 +52,28 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(base: str):
     con = duckdb.connect()
-    base = data_dir("sf0.01")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over(data_dir("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_over(odd_dir)
+
+
 def _norm(v):
     if isinstance(v, Decimal):
         return ("d", str(v.normalize()) if v == v else "nan")
