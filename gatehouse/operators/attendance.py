@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.operators.joins import hot_keys, lookup_join
 from gatehouse.schemas import DAILY_ATTENDANCE
 
 # Thresholds of the status rules.
@@ -148,16 +149,22 @@ def handled_night(first_loaded_at: Column, first_night: dt.date) -> Column:
     return F.greatest(F.date_sub(F.to_date(first_loaded_at), 1), F.lit(first_night))
 
 
+def _with_upload(facts: DataFrame, batches: DataFrame, cols: list[str]) -> DataFrame:
+    n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    per_upload = facts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(per_upload, "batch_id", "_n", n)
+    return lookup_join(facts, "batch_id", batches.select("batch_id", *cols), hot, "inner", n)
+
+
 def visible_nightly(facts: DataFrame, batches: DataFrame, first_night: dt.date) -> DataFrame:
     """Facts a nightly close of their punch date saw: those imported by that night."""
     b = batches.select("batch_id", handled_night(F.col("first_loaded_at"), first_night).alias("_night"))
-    return facts.join(b, "batch_id").filter(F.col("_night") <= F.col("punch_date")).drop("_night")
+    return _with_upload(facts, b, ["_night"]).filter(F.col("_night") <= F.col("punch_date")).drop("_night")
 
 
 def late_facts(facts: DataFrame, batches: DataFrame) -> DataFrame:
     """Per punch date, facts whose upload first loaded on or after punch date + 2 at 00:00."""
-    b = batches.select("batch_id", "first_loaded_at")
-    j = facts.join(b, "batch_id")
+    j = _with_upload(facts, batches, ["first_loaded_at"])
     late = F.col("first_loaded_at") >= F.date_add(F.col("punch_date"), 2).cast("timestamp_ntz")
     return (
         j.filter(late)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.hashing import row_hash, timestamp_text
+from gatehouse.operators.joins import hot_keys, lookup_join
 from gatehouse.schemas import FACT_PUNCH, RUN_LOG_EVENTS
 from gatehouse.workspace import checkpointed, read_or_empty
 
@@ -38,15 +39,25 @@ def normalised_direction(col: Column) -> Column:
     return F.upper(F.trim(col))
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def screen_staged(staged: DataFrame, users: DataFrame) -> DataFrame:
     """Staged rows with ``user_id``, ``direction_norm`` and a ``reason`` when rejected.
 
     Card references must equal a user's ``external_ref`` exactly (case and
-    spaces count); a row with both faults is ``unknown_user``.
+    spaces count); a row with both faults is ``unknown_user``. Cards used
+    for more than an average partition's share of the rows (a shared
+    visitor card, say) are resolved through a broadcast, so no task gets
+    all of one card's rows.
     """
     refs = users.select(F.col("external_ref").alias("user_external_ref"), "user_id")
+    n = _partitions(staged)
+    per_card = staged.groupBy("user_external_ref").agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(per_card, "user_external_ref", "_n", n)
     d = normalised_direction(F.col("direction"))
-    screened = staged.join(refs, "user_external_ref", "left").withColumn("direction_norm", d)
+    screened = lookup_join(staged, "user_external_ref", refs, hot, "left", n).withColumn("direction_norm", d)
     reason = F.when(F.col("user_id").isNull(), F.lit("unknown_user")).when(
         ~F.col("direction_norm").isin(*VALID_DIRECTIONS), F.lit("bad_direction")
     )
@@ -79,10 +90,17 @@ def with_batch_actions(batches: DataFrame, log: DataFrame, operation: str = IMPO
     ).drop("_done")
 
 
+def with_upload(staged: DataFrame, batches: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    """Attach upload attributes to staged rows; an upload holding a large share of rows is broadcast."""
+    n = _partitions(staged)
+    hot = hot_keys(batches.select("batch_id", "staged_rows"), "batch_id", "staged_rows", n)
+    return lookup_join(staged, "batch_id", batches.select("batch_id", *cols), hot, how, n)
+
+
 def rejected_rows(staged: DataFrame, users: DataFrame, batches: DataFrame) -> DataFrame:
     """Staged rows of uploads to import that the import drops, with the reason."""
-    todo = batches.filter(F.col("action") == "import").select("batch_id")
-    rows = staged.join(todo, "batch_id", "left_semi")
+    todo = batches.filter(F.col("action") == "import")
+    rows = with_upload(staged, todo, ["action"]).drop("action")
     return screen_staged(rows, users).filter(F.col("reason").isNotNull()).select("stg_id", "batch_id", "reason")
 
 
@@ -167,20 +185,21 @@ def plan_import(
 ) -> ImportPlan:
     """Decide every upload's outcome and the facts it inserts, as one plan.
 
-    Uploads are handled in order of their smallest ``stg_id``. The staged
-    rows are shuffled once on card, time and device; the user join is a
-    broadcast when the user table is small enough, the per-upload counts and
-    the choice of the first upload inserting each event all reuse that
-    partitioning. A card used for a large share of all punches is spread by
-    its punch times. Events already in ``existing_facts`` are never new.
+    Uploads are handled in order of their smallest ``stg_id``. Upload and
+    user lookups split off keys holding a large share of the rows; the
+    screened rows are then shuffled once on card, time and device, and the
+    per-upload counts and the choice of the first upload inserting each
+    event reuse that partitioning, so a card used for a large share of all
+    punches is spread by its punch times. Events already in
+    ``existing_facts`` are never new.
     """
     batches = checkpointed(with_batch_actions(batch_summary(staged), log, operation))
-    todo = batches.filter(F.col("action") == "import").select("batch_id", "batch_seq")
-    # One shuffle of the staged rows, on columns every later grouping contains:
+    todo = batches.filter(F.col("action") == "import")
+    rows = with_upload(staged, todo, ["batch_seq"])
+    # One shuffle of the screened rows, on columns every later grouping contains:
     # a user has one card, so (card, user) groups exactly like the user alone.
     raw_key = ["user_external_ref", "punch_at", "device_id"]
-    rows = staged.join(todo, "batch_id").repartition(*raw_key)
-    screened = screen_staged(rows, users)
+    screened = screen_staged(rows, users).repartition(*raw_key)
     accepted = screened.filter(F.col("reason").isNull()).select(
         "user_external_ref", "user_id", "punch_at", "device_id", F.col("direction_norm").alias("direction"),
         "batch_id", "batch_seq",
