@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of hash buckets that number rows in parallel.
+# Fewest hash buckets that number rows in parallel; more follow the shuffle partitions.
 KEY_BUCKETS = 256
 
 
 def assign_keys(new: DataFrame, existing: DataFrame, id_col: str, order_by: list[str],
-                buckets: int = KEY_BUCKETS, defaults: dict | None = None) -> DataFrame:
+                buckets: int | None = None, defaults: dict | None = None) -> DataFrame:
     """Give ``new`` rows unique ids above the maximum of ``existing[id_col]``.
 
     Rows are spread over hash buckets of their ``order_by`` columns; each
@@ -18,8 +18,12 @@ def assign_keys(new: DataFrame, existing: DataFrame, id_col: str, order_by: list
     bucket's offset is the running total of the smaller buckets' counts, a
     window over ``buckets`` rows. Ids are dense above the maximum and do not
     change when the job is retried, since buckets and order come from the
-    row's own values. ``defaults`` fills column defaults.
+    row's own values. ``defaults`` fills column defaults. By default there
+    are as many buckets as shuffle partitions (at least ``KEY_BUCKETS``),
+    so each bucket's window stays near one partition's size.
     """
+    if buckets is None:
+        buckets = max(KEY_BUCKETS, int(new.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base")).first()["_base"]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets)).alias("_bucket")
     b = new.withColumn("_bucket", bucket)

@@ -125,3 +125,32 @@ def test_batch_profile_counts(spark, users):
     r = ingest.batch_profile(stg, users).first()
     assert (r.staged_rows, r.unknown_user_rows, r.bad_direction_rows, r.accepted_rows, r.distinct_events) == (4, 1, 1, 2, 1)
     assert (r.first_loaded_at, r.last_loaded_at) == (T(2026, 5, 11, 1, 0, 0), T(2026, 5, 11, 2, 0, 0))
+
+
+def test_nightly_runner_matches_the_replay(spark, users):
+    from gatehouse.operators import attendance
+
+    # Three nights; B3 holds a late punch of 10 May, first loaded on 13 May. Made up for the test.
+    rows = [
+        (1, "B1", "STU001", T(2026, 5, 10, 9, 0, 0), "G", "IN", T(2026, 5, 11, 1, 0, 0)),
+        (2, "B2", "STU002", T(2026, 5, 11, 9, 0, 0), "G", "IN", T(2026, 5, 12, 1, 0, 0)),
+        (3, "B3", "STU002", T(2026, 5, 10, 8, 0, 0), "G", "IN", T(2026, 5, 13, 1, 0, 0)),
+        (4, "B3", "STU001", T(2026, 5, 12, 9, 0, 0), "G", "IN", T(2026, 5, 13, 1, 0, 0)),
+    ]
+    stg = spark.createDataFrame(rows, PUNCH_RAW)
+    active = spark.createDataFrame([(1, True), (2, True)], "user_id long, is_active boolean")
+    ws = Workspace(spark)
+    for night in (dt.date(2026, 5, 10), dt.date(2026, 5, 11), dt.date(2026, 5, 12)):
+        moment = dt.datetime.combine(night + dt.timedelta(days=2), dt.time())
+        ready = stg.join(ingest.batch_summary(stg).filter(F.col("first_loaded_at") < F.lit(moment).cast("timestamp_ntz"))
+                         .select("batch_id"), "batch_id", "left_semi")
+        ingest.run_import(spark, ready, users, ws.table("facts"), ws.table("log"), moment)
+        attendance.write_daily(attendance.close_days(facts(spark, ws), active, night, night), ws.table("daily"))
+    nightly = sorted(map(tuple, attendance.read_daily(spark, ws.table("daily")).collect()), key=repr)
+
+    all_ws = Workspace(spark)
+    ingest.run_import(spark, stg, users, all_ws.table("facts"), all_ws.table("log"), NOW)
+    seen = attendance.visible_nightly(facts(spark, all_ws), ingest.batch_summary(stg), dt.date(2026, 5, 10))
+    replay = attendance.close_days(seen, active, dt.date(2026, 5, 10), dt.date(2026, 5, 12))
+    assert nightly == sorted(map(tuple, replay.collect()), key=repr)
+    assert {(r[0], r[1]) for r in nightly if r[5] == "absent"} >= {(2, dt.date(2026, 5, 10))}
