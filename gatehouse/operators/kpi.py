@@ -227,5 +227,38 @@ def payment_reconciliation(invoices: DataFrame, payments: DataFrame) -> DataFram
     ).filter(F.col("difference") != 0)
 
 
+def daily_status_counts(daily: DataFrame) -> DataFrame:
+    """Per day: closed rows and how many are present, late, half-day and absent."""
+    st = F.col("status")
+    return daily.groupBy("attendance_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(st == "present").alias("present"),
+        F.count_if(st == "late").alias("late"),
+        F.count_if(st == "half-day").alias("half_day"),
+        F.count_if(st == "absent").alias("absent"),
+    )
+
+
+def collection_rate_by_program(invoices: DataFrame, users: DataFrame, programs: DataFrame, start, end) -> DataFrame:
+    """The collection headline per program for invoices dated in range.
+
+    Invoices are summed per user before the joins; invoices of users missing
+    from the user table, or without a known program, fall in the group with
+    a NULL program code.
+    """
+    per_user = invoices.filter(_in_range("invoice_date", start, end)).groupBy("user_id").agg(
+        F.sum("amount").alias("_a"), F.sum(F.col("amount") - F.col("balance")).alias("_c"), F.sum("balance").alias("_b")
+    )
+    j = per_user.join(users.select("user_id", "program_id"), "user_id", "left").join(
+        programs.select("program_id", "program_code"), "program_id", "left"
+    )
+    agg = j.groupBy("program_code").agg(
+        F.sum("_a").cast(MONEY_SUM).alias("invoiced"),
+        F.sum("_c").cast(MONEY_SUM).alias("collected"),
+        F.sum("_b").cast(MONEY_SUM).alias("outstanding_balance"),
+    )
+    return agg.withColumn("collection_pct", _collection_pct())
+
+
 def as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))

@@ -42,3 +42,11 @@ def finance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def invoice_payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoices whose collected amount differs from their recorded payments."""
     return kpi.payment_reconciliation(table(spark, base_dir, "fact_invoice"), table(spark, base_dir, "fact_payment"))
+
+
+def collection_rate_by_program(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collection figures per program for invoices dated in the academic year."""
+    return kpi.collection_rate_by_program(
+        table(spark, base_dir, "fact_invoice"), table(spark, base_dir, "dim_user"), table(spark, base_dir, "dim_program"),
+        SPAN_START, SPAN_END,
+    )

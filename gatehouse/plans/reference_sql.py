@@ -504,3 +504,22 @@ STAGED_PUNCH_RULE_BREACHES = _rules(
     [("batch_id", 64), ("user_external_ref", 64), ("device_id", 64), ("direction", 10)],
     [], "stg_id", [], [],
 )
+
+DAILY_STATUS_COUNTS = _DAILY + """
+SELECT attendance_date, count(*) AS rows, count(*) FILTER (WHERE status = 'present') AS present,
+       count(*) FILTER (WHERE status = 'late') AS late, count(*) FILTER (WHERE status = 'half-day') AS half_day,
+       count(*) FILTER (WHERE status = 'absent') AS absent
+FROM daily GROUP BY attendance_date
+"""
+
+COLLECTION_RATE_BY_PROGRAM = """
+WITH s AS (
+  SELECT p.program_code, CAST(sum(i.amount) AS DECIMAL(28,2)) AS invoiced,
+         CAST(sum(i.amount - i.balance) AS DECIMAL(28,2)) AS collected, CAST(sum(i.balance) AS DECIMAL(28,2)) AS outstanding_balance
+  FROM fact_invoice i LEFT JOIN dim_user u ON u.user_id = i.user_id LEFT JOIN dim_program p ON p.program_id = u.program_id
+  WHERE i.invoice_date BETWEEN DATE '2025-08-01' AND DATE '2026-07-31'
+  GROUP BY p.program_code)
+SELECT program_code, invoiced, collected, outstanding_balance,
+       """ + _pct_or_zero(_CENTS.format(x="collected"), _CENTS.format(x="invoiced")) + """ AS collection_pct
+FROM s
+"""

@@ -68,3 +68,8 @@ def duration_quantiles_by_program(spark: SparkSession, base_dir: str) -> DataFra
         "program_code", "days", F.col("_q")[0].cast("int").alias("median_minutes"),
         F.col("_q")[1].cast("int").alias("p90_minutes"),
     )
+
+
+def daily_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of the academic year: closed rows by status, for an attendance dashboard."""
+    return kpi.daily_status_counts(_daily(spark, base_dir))
