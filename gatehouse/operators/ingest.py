@@ -43,18 +43,20 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def screen_staged(staged: DataFrame, users: DataFrame) -> DataFrame:
+def screen_staged(staged: DataFrame, users: DataFrame, per_card: DataFrame | None = None) -> DataFrame:
     """Staged rows with ``user_id``, ``direction_norm`` and a ``reason`` when rejected.
 
     Card references must equal a user's ``external_ref`` exactly (case and
     spaces count); a row with both faults is ``unknown_user``. Cards used
     for more than an average partition's share of the rows (a shared
     visitor card, say) are resolved through a broadcast, so no task gets
-    all of one card's rows.
+    all of one card's rows. ``per_card`` (card, ``_n``) saves counting again
+    when the caller already has the counts.
     """
     refs = users.select(F.col("external_ref").alias("user_external_ref"), "user_id")
     n = _partitions(staged)
-    per_card = staged.groupBy("user_external_ref").agg(F.count(F.lit(1)).alias("_n"))
+    if per_card is None:
+        per_card = staged.groupBy("user_external_ref").agg(F.count(F.lit(1)).alias("_n"))
     hot = hot_keys(per_card, "user_external_ref", "_n", n)
     d = normalised_direction(F.col("direction"))
     screened = lookup_join(staged, "user_external_ref", refs, hot, "left", n).withColumn("direction_norm", d)
@@ -193,13 +195,24 @@ def plan_import(
     punches is spread by its punch times. Events already in
     ``existing_facts`` are never new.
     """
-    batches = checkpointed(with_batch_actions(batch_summary(staged), log, operation))
+    # One pass over the staged rows counts them per (upload, card); the upload
+    # summary and the per-card counts used to split hot cards both derive from it.
+    cells = checkpointed(
+        staged.groupBy("batch_id", "user_external_ref").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("stg_id").alias("_seq"), F.min("loaded_at").alias("_first")
+        )
+    )
+    summary = cells.groupBy("batch_id").agg(
+        F.min("_seq").alias("batch_seq"), F.min("_first").alias("first_loaded_at"), F.sum("_n").alias("staged_rows")
+    )
+    per_card = cells.groupBy("user_external_ref").agg(F.sum("_n").alias("_n"))
+    batches = checkpointed(with_batch_actions(summary, log, operation))
     todo = batches.filter(F.col("action") == "import")
     rows = with_upload(staged, todo, ["batch_seq"])
     # One shuffle of the screened rows, on columns every later grouping contains:
     # a user has one card, so (card, user) groups exactly like the user alone.
     raw_key = ["user_external_ref", "punch_at", "device_id"]
-    screened = screen_staged(rows, users).repartition(*raw_key)
+    screened = screen_staged(rows, users, per_card).repartition(*raw_key)
     accepted = screened.filter(F.col("reason").isNull()).select(
         "user_external_ref", "user_id", "punch_at", "device_id", F.col("direction_norm").alias("direction"),
         "batch_id", "batch_seq",
