@@ -5,7 +5,7 @@ already COMPLETED for the operation is skipped; otherwise its rows are resolved
 to users, their direction normalised, and every event not yet in the fact table
 is inserted. An upload holding one new event twice fails as a whole.
 
-The reference behaviour is sequential, but only uploads that repeat an event
+The rule reads as sequential, but only uploads that repeat an event
 depend on their predecessors. Everything else is decided key by key in one
 shuffle; the repeated keys, a small set, go through a monotone fixed point
 that yields exactly the sequential outcome.
