@@ -1,0 +1,145 @@
+"""Secrets in texts: known shapes, and literals given to sensitive names.
+
+Known shapes are found by pattern. Beyond them, source code and configuration
+syntax is read as pairs of a name and a literal (``name = "literal"``,
+``"name": literal``, ``name := 'a' + 'b'``). A name given to another name
+carries its literal along, and a literal counts as a secret when any name it
+reaches is a sensitive one and the literal looks like a credential.
+"""
+
+from __future__ import annotations
+
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+ASSIGNED = re.compile(
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
+HEX_RUN = re.compile(r"[0-9a-f]{16,}")
+#: Kinds of findings, in the order in which findings at one place are listed.
+KINDS = ("assign", "access", "hex", "named")
+FINDINGS = T.ArrayType(
+    T.StructType(
+        [T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
+         T.StructField("end", T.IntegerType()), T.StructField("name", T.StringType()), T.StructField("score", T.DoubleType())]
+    )
+)
+_FINDING = pa.struct(
+    [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("name", pa.string()), ("score", pa.float64())]
+)
+
+#: How strongly a word of a name says that its value is a secret.
+SENSITIVE = {
+    "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pass": 0.6, "secret": 1.0, "credential": 0.9,
+    "credentials": 0.9, "token": 0.9, "apikey": 1.0, "auth": 0.5, "private": 0.4, "access": 0.3, "signing": 0.4,
+    "api": 0.3, "key": 0.5, "bearer": 0.8, "salt": 0.5,
+}
+THRESHOLD = 0.7
+PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxx|\*\*\*|<.*>|^\$?\{")
+
+_OPERATOR = re.compile(r":=|[:=]")
+_LITERAL = re.compile(r'''[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;)\]}]+))''')
+_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+
+
+def name_score(name: str) -> float:
+    """0 to 1: how likely a value of this name is a secret."""
+    return min(1.0, sum(SENSITIVE.get(w.lower(), 0.0) for w in set(_WORD.findall(name))))
+
+
+def _looks_secret(value: str, quoted: bool) -> bool:
+    """Eight characters or more of letters with digits, or a long quoted word; no placeholder."""
+    if len(value) < 8 or any(c.isspace() for c in value) or PLACEHOLDER.search(value):
+        return False
+    mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+    return mixed or (quoted and len(value) >= 12)
+
+
+def named_literals(text: str) -> list[tuple[int, int, str, float]]:
+    """Start, end, name and score of each literal that reaches a sensitive name."""
+    found: dict[tuple[int, int], tuple[str, float]] = {}
+    constants: dict[str, list[tuple[int, int, bool]]] = {}
+    at = 0
+    while op := _OPERATOR.search(text, at):
+        line = max(at, text.rfind("\n", at, op.start()) + 1)
+        left = text[line : op.start()].rstrip(" \t\"'])")
+        i = len(left)
+        while i and (left[i - 1].isalnum() or left[i - 1] in "_-.$"):
+            i -= 1
+        name, at, parts = left[i:], op.end(), []
+        while literal := _LITERAL.match(text, at):
+            kind = literal.lastindex
+            if kind == 3 and literal[3] in constants:
+                parts += constants[literal[3]]
+            else:
+                parts.append((literal.start(kind), literal.end(kind), kind < 3))
+            at = literal.end()
+            if kind == 3 or not (plus := re.compile(r"[ \t]*\+").match(text, at)):
+                break
+            at = plus.end()
+        if not name or not parts:
+            continue
+        constants[name] = parts
+        score = name_score(name)
+        if score >= THRESHOLD and _looks_secret("".join(text[a:b] for a, b, _ in parts), all(q for *_, q in parts)):
+            for a, b, _ in parts:
+                if score > found.get((a, b), ("", 0.0))[1]:
+                    found[a, b] = (name, score)
+    return [(a, b, name, score) for (a, b), (name, score) in sorted(found.items()) if b > a]
+
+
+def find_secrets(text: str) -> list[dict]:
+    """All findings by place; a named literal inside a finding of known shape isn't repeated."""
+    found, lowered = [], text.lower()
+    if any(w in lowered for w in ("password", "passwd", "secret", "token", "api_key", "apikey")):
+        found += [("assign", m.start(), m.end(), m[1], 1.0) for m in ASSIGNED.finditer(text) if len(m[2]) >= 12]
+    if "AKIA" in text:
+        found += [("access", m.start(), m.end(), None, 1.0) for m in ACCESS_KEY.finditer(text)]
+    found += [("hex", m.start(), m.end(), None, 0.5) for m in HEX_RUN.finditer(text)]
+    if "=" in text or ":" in text:
+        known = sorted((a, b) for _, a, b, _, _ in found)
+        reach = k = 0
+        for a, b, name, score in named_literals(text):
+            while k < len(known) and known[k][0] <= a:
+                reach = max(reach, known[k][1])
+                k += 1
+            if b > reach:
+                found.append(("named", a, b, name, score))
+    found.sort(key=lambda f: (f[1], KINDS.index(f[0])))
+    return [dict(zip(("kind", "start", "end", "name", "score"), f, strict=True)) for f in found]
+
+
+@F.arrow_udf(FINDINGS)
+def secret_findings(texts: pa.Array) -> pa.Array:
+    """Findings of each text, by start and kind; none for a null text. Places are in code points."""
+    return pa.array([find_secrets(t or "") for t in texts.to_pylist()], pa.list_(_FINDING))
+
+
+def span_list(findings: Column) -> Column:
+    """``kind:start:end`` of each finding, joined by commas."""
+    return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+
+@F.arrow_udf(T.StringType())
+def _masked(texts: pa.Array, findings: pa.Array) -> pa.Array:
+    out = []
+    for text, spans in zip(texts.to_pylist(), findings.to_pylist(), strict=True):
+        if spans:
+            pieces, at = [], 0
+            for f in spans:
+                if f["end"] > at:
+                    pieces += [text[at : max(at, f["start"])], "[secret]" if f["start"] >= at else ""]
+                    at = f["end"]
+            text = "".join([*pieces, text[at:]])
+        out.append(text)
+    return pa.array(out, pa.string())
+
+
+def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The same rows with every finding replaced by ``[secret]``; null texts stay null."""
+    return docs.withColumn(text_col, _masked(text_col, secret_findings(text_col)))
