@@ -6,10 +6,14 @@ Each function takes a session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.llm.contamination import contaminated_texts
 from gatehouse.llm.nearest import nearest
+from gatehouse.llm.packing import pack_texts
 from gatehouse.llm.quality import learn_quality, score_quality
 from gatehouse.llm.secrets import secret_findings, span_list
 from gatehouse.llm.sharding import shard_by_size
@@ -88,3 +92,17 @@ def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return shard_by_size(rows, "key", "size", shards=24).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, also with other numbers, names or units."""
+    return contaminated_texts(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_texts(_table(spark, base_dir, "documents"), vocabulary, end_id=2)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
