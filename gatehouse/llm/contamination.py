@@ -48,7 +48,8 @@ def template(text: bytes) -> tuple[bytes, list[bytes]]:
             return b" " + _NUMBER + b" " + _UNIT + b" "
         return b" " + _NUMBER + b" "
 
-    return _SLOT.sub(place, text), slots
+    made = _SLOT.sub(place, text)
+    return made if made.isascii() else made.decode("utf-8", "replace").lower().encode(), slots
 
 
 def template_windows(texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:

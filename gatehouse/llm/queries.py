@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.contamination import contaminated_texts
+from gatehouse.llm.language_model import learn_language, score_language
 from gatehouse.llm.nearest import nearest
 from gatehouse.llm.packing import pack_texts
 from gatehouse.llm.quality import learn_quality, score_quality
-from gatehouse.llm.secrets import secret_findings, span_list
+from gatehouse.llm.credentials import secret_findings, span_list
 from gatehouse.llm.sharding import shard_by_size
 from gatehouse.llm.similar import similar_texts
 from gatehouse.llm.toxicity import learn_toxicity, score_toxicity
@@ -106,3 +107,13 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of each document; a seventh of the documents is held out from learning."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = _fold(7) == 2
+    model = learn_language(docs.filter(~held_out))
+    return score_language(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
