@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.frequency import cells, frequency_levels
+from gatehouse.llm.frequency import frequency_levels, levels_of
 from gatehouse.llm.words import hashed_words, mixed, text_groups
 
 #: Words of a window, and how many of them must not be placeholders.
@@ -78,7 +78,7 @@ def _windows(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
             rows, ats, hashes, slots, sizes = [], [], [], [], []
             for i, own, says, before, filled in template_windows(batch["text"].to_pylist()):
                 if shared.value is not None:
-                    says = says & (shared.value[cells(own)] > 0)
+                    says = says & (levels_of(own, shared.value) > 0)
                 for at in np.flatnonzero(says):
                     rows.append(i)
                     ats.append(at)

@@ -8,20 +8,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-CELL_BITS = 22
 SLICE = 1 << 16
 
 
-def cells(hashes: np.ndarray) -> np.ndarray:
-    """The cell that counts each 64-bit hash."""
-    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+def levels_of(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The level of each 64-bit hash in a table made by ``frequency_levels``."""
+    return levels[_cells(hashes, len(levels))]
+
+
+def _cells(hashes: np.ndarray, size: int) -> np.ndarray:
+    return (hashes >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
 def _packed(counts: np.ndarray, part: int) -> Iterator[pa.RecordBatch]:
     for k in range(0, len(counts), SLICE):
-        piece = pa.compress(np.minimum(counts[k : k + SLICE], 2**32 - 1).astype(np.uint32).tobytes(), "zstd")
+        piece = pa.compress(counts[k : k + SLICE].astype(np.uint32).tobytes(), "zstd")
         yield pa.RecordBatch.from_pydict(
             {"slice": pa.array([k // SLICE], pa.int32()), "part": pa.array([part], pa.int32()),
              "counts": pa.array([piece.to_pybytes()], pa.binary())}
@@ -36,11 +38,11 @@ def _added(table: pa.Table) -> pa.Table:
     return pa.table({"slice": table["slice"][:1], "part": pa.array([0], pa.int32()), "counts": pa.array([packed], pa.binary())})
 
 
-def frequency_levels(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+def frequency_levels(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = 22) -> np.ndarray:
     """One level a cell: about twice the binary logarithm of the number of items in it.
 
     ``items`` turns a batch of ``df`` into arrays of hashes. Every task counts
-    all its rows into a table of ``2**CELL_BITS`` cells; the tables are added
+    all its rows into a table of ``2**bits`` cells; the tables are added
     up in two steps, each over at most the square root of the number of tasks.
     """
     width = max(1, math.isqrt(df.rdd.getNumPartitions()))
@@ -48,25 +50,26 @@ def frequency_levels(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        counts, held, size = np.zeros(1 << CELL_BITS, np.int64), [], 0
+        counts, held, size = np.zeros(1 << bits, np.int32), [], 0
         for batch in batches:
             for hashes in items(batch):
-                held.append(cells(hashes))
+                held.append(_cells(hashes, 1 << bits))
                 size += len(hashes)
                 if size > 1 << 20:
-                    counts += np.bincount(np.concatenate(held), minlength=len(counts))
+                    found, n = np.unique(np.concatenate(held), return_counts=True)
+                    counts[found] += n.astype(np.int32)
                     held, size = [], 0
         if held:
-            counts += np.bincount(np.concatenate(held), minlength=len(counts))
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            counts[found] += n.astype(np.int32)
         yield from _packed(counts, TaskContext.get().partitionId() % width)
 
     schema = "slice int, part int, counts binary"
     tables = df.mapInArrow(count, schema)
     tables = tables.groupBy("slice", "part").applyInArrow(_added, schema)
     tables = tables.groupBy("slice").applyInArrow(_added, schema)
-    total = np.zeros(1 << CELL_BITS, np.uint32)
-    for row in tables.select("slice", F.col("counts")).toLocalIterator():
-        total[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = np.frombuffer(
-            pa.decompress(bytes(row["counts"]), SLICE * 4, "zstd"), np.uint32
-        )
-    return (2 * np.log2(total + 1.0)).astype(np.uint8)
+    levels = np.zeros(1 << bits, np.uint8)
+    for row in tables.select("slice", "counts").toLocalIterator():
+        counts = np.frombuffer(pa.decompress(bytes(row["counts"]), SLICE * 4, "zstd"), np.uint32)
+        levels[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = 2 * np.log2(counts + 1.0)
+    return levels

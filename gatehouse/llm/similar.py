@@ -17,14 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gatehouse.llm.components import components
-from gatehouse.llm.frequency import cells, frequency_levels
+from gatehouse.llm.frequency import frequency_levels, levels_of
 from gatehouse.llm.words import mixed, shingle_sets
 from gatehouse.workspace import Workspace
 
-#: Texts compared with each other in one task; larger groups are split into blocks that meet pairwise.
-BLOCK = 1024
+#: Shingles of the texts compared with each other at once; larger groups are split into blocks that meet pairwise.
+BLOCK = 250_000
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -40,6 +41,11 @@ def _prefix_length(n, percent: int):
     return n - -(-percent * n // 100) + 1
 
 
+def _first_matches(n: int, percent: int) -> int:
+    """Lengthening for the search over all texts: about twice the shortest prefix."""
+    return min(-(-percent * n // 100), _prefix_length(n, percent))
+
+
 class _Forest:
     """Union of sets of small integers."""
 
@@ -129,7 +135,7 @@ def similar_texts(
     profiles = spark.read.parquet(work.table("profiles"))
 
     levels = spark.sparkContext.broadcast(
-        frequency_levels(texts.select("text"), lambda batch: shingle_sets(batch["text"].to_pylist(), shingle_words))
+        frequency_levels(texts.select("text"), lambda batch: shingle_sets(batch["text"].to_pylist(), shingle_words), bits=24)
     )
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +146,8 @@ def similar_texts(
                 key = _fingerprint(s)
                 if len(s) and key not in seen:
                     seen.add(key)
-                    rarest = np.lexsort((s, levels.value[cells(s)]))
-                    heads.append(s[rarest[: _prefix_length(len(s), percent)]].astype(np.int64))
+                    rarest = np.lexsort((s, levels_of(s, levels.value)))
+                    heads.append(s[rarest[: _prefix_length(len(s), percent) + _first_matches(len(s), percent) - 1]].astype(np.int64))
                     prints.append(key)
                     sizes.append(len(s))
             lengths = [len(h) for h in heads]
@@ -153,25 +159,42 @@ def similar_texts(
             )
 
     heads = texts.select("text").mapInArrow(prefix, "shingle long, print long, n long").repartition("shingle")
-    met = heads.groupBy("shingle").agg(F.min("print").alias("a"), F.max("print").alias("b")).filter("a < b")
+    # Counting n keeps both uses of heads alike, so that they share one exchange.
+    met = heads.groupBy("shingle").agg(F.min("print").alias("a"), F.max("print").alias("b"), F.count("n").alias("c"))
+    met = met.filter("a < b AND c > 1")
     # Linked sets differ in size by less than the threshold's factor: they lie in the same class of sizes or in neighbours.
     size_class = F.floor(F.log("n") / (1e-6 - np.log(percent / 100))).cast("int")
     met_heads = heads.join(met.select("shingle"), "shingle").select(
-        "shingle", "print", F.explode(F.array(size_class, size_class + 1)).alias("sizes")
+        "shingle", "print", "n", F.explode(F.array(size_class, size_class + 1)).alias("sizes")
     )
     met_heads.write.parquet(work.table("heads"))
     met_heads = spark.read.parquet(work.table("heads"))
-    leaders = met_heads.groupBy("shingle", "sizes").agg(F.min("print").alias("leader"), F.max("print").alias("b"))
-    near = met_heads.join(leaders.filter("leader < b"), ["shingle", "sizes"]).select("print", "leader").distinct()
+
+    def meetings(heads: DataFrame) -> DataFrame:
+        leaders = heads.groupBy("shingle", "sizes").agg(F.min("print").alias("leader"), F.max("print").alias("b"))
+        return heads.join(leaders.filter("leader < b"), ["shingle", "sizes"]).select("shingle", "print", "n", "leader")
+
+    # A partner may be smaller by the threshold's factor, and then guarantees fewer matches.
+    least = F.ceil(F.col("n") * percent / 100)
+    least_matches = F.least(F.ceil(least * percent / 100), least - F.ceil(least * percent / 100) + 1)
+    matched = meetings(met_heads).groupBy("print", "n").agg(F.count_distinct("shingle").alias("met")).filter(F.col("met") >= least_matches)
+    near = meetings(met_heads.join(matched.select("print"), "print")).select("print", "leader").distinct()
     groups = components(near, "print", "leader")
 
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    counted = groups.join(groups.groupBy("root").agg(F.count("*").alias("members")), "root")
-    chosen = (
-        profiles.groupBy("print").agg(F.min("id").alias("id"))
-        .join(counted.select(F.col("node").alias("print"), "root", blocks.alias("blocks")), "print")
+    candidates = profiles.groupBy("print").agg(F.min("id").alias("id"), F.max("n").alias("n")).join(
+        groups.withColumnRenamed("node", "print"), "print"
+    ).checkpoint()
+    size = candidates.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    chosen = candidates.join(size, "root").select("id", "print", "root", "blocks")
+    # A table of fixed size tells the few texts to compare from most others before they are exchanged.
+    wanted = spark.sparkContext.broadcast(
+        frequency_levels(candidates.select(F.xxhash64("id").alias("h")), lambda batch: [batch["h"].to_numpy().view(np.uint64)])
     )
 
+    @F.arrow_udf(T.BooleanType())
+    def may_match(hashes: pa.Array) -> pa.Array:
+        return pa.array(levels_of(hashes.to_numpy().view(np.uint64), wanted.value) > 0)
+
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"].to_pylist(), shingle_words))
@@ -181,11 +204,11 @@ def similar_texts(
                 ["print", "root", "blocks", "shingles"],
             ).filter(same)
 
-    sets = texts.join(chosen, "id").select("text", "print", "root", "blocks").mapInArrow(
+    sets = texts.filter(may_match(F.xxhash64("id"))).join(chosen, "id").select("text", "print", "root", "blocks").mapInArrow(
         whole_sets, "print long, root long, blocks int, shingles binary"
     )
     # Small groups share a task's call; a large one becomes pairs of blocks.
-    bundles = max(1, counted.count() // BLOCK)
+    bundles = 1 + (candidates.agg(F.sum("n")).first()[0] or 0) // BLOCK
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = sets.select("*", own.alias("own"), other.alias("other")).select(
