@@ -254,10 +254,11 @@ def resolve_failed_calls(spark: SparkSession, snaps: DataFrame, state: DataFrame
 
     Whether a call fails depends on the history left by the calls before it,
     and a failed call changes nothing for any of its students. Starting from
-    no failures, each round folds all students and finds the earliest newly
-    failing call c. Its verdict is exact, and so is every verdict before the
-    next call sharing a student with c, since no wrong application can reach
-    them; those are fixed and the next round starts from there.
+    no failures, each round folds all students and finds the newly failing
+    calls. The first verdict is exact, and so is every one before the earliest
+    call that shares a student with a newly failing call ahead of it, since no
+    wrong application can reach them; those are fixed and the next round
+    starts from there.
 
     Returns the failed calls and the history rows of the last fold, which
     applied every other call.
@@ -267,19 +268,12 @@ def resolve_failed_calls(spark: SparkSession, snaps: DataFrame, state: DataFrame
     while True:
         out = checkpointed(_fold(snaps.join(failed, "feed_id", "left_anti"), state, mode))
         new = out.filter(F.col("kind") == "dup").select("feed_id").distinct().join(failed, "feed_id", "left_anti")
-        first = new.agg(F.min("feed_id").alias("c")).first()["c"]
-        if first is None:
+        if new.isEmpty():
             return failed, out.filter(F.col("kind") == "row")
-        touched = refs.filter(F.col("feed_id") == first).select("external_ref")
-        nxt = (
-            refs.join(touched, "external_ref", "left_semi")
-            .filter(F.col("feed_id") > first)
-            .agg(F.min("feed_id").alias("c"))
-            .first()["c"]
-        )
-        settled = new.filter(F.col("feed_id") >= first)
-        if nxt is not None:
-            settled = settled.filter(F.col("feed_id") < nxt)
+        touched = refs.join(new, "feed_id").groupBy("external_ref").agg(F.min("feed_id").alias("_failing"))
+        reached = refs.join(touched, "external_ref").filter(F.col("feed_id") > F.col("_failing"))
+        nxt = reached.agg(F.min("feed_id").alias("c")).first()["c"]
+        settled = new if nxt is None else new.filter(F.col("feed_id") < nxt)
         failed = checkpointed(failed.unionByName(settled))
 
 

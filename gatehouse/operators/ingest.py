@@ -84,9 +84,13 @@ def completed_batches(log: DataFrame, operation: str = IMPORT_OPERATION) -> Data
     )
 
 
-def with_batch_actions(batches: DataFrame, log: DataFrame, operation: str = IMPORT_OPERATION) -> DataFrame:
-    """Mark each upload ``skip`` (already COMPLETED) or ``import``."""
+def with_batch_actions(
+    batches: DataFrame, log: DataFrame, operation: str = IMPORT_OPERATION, reopened: DataFrame | None = None
+) -> DataFrame:
+    """Mark each upload ``skip`` (already COMPLETED) or ``import``; ``reopened`` uploads got more rows since."""
     done = completed_batches(log, operation).withColumn("_done", F.lit(True))
+    if reopened is not None:
+        done = done.join(reopened.select("batch_id"), "batch_id", "left_anti")
     return batches.join(done, "batch_id", "left").withColumn(
         "action", F.when(F.col("_done"), F.lit("skip")).otherwise(F.lit("import"))
     ).drop("_done")
@@ -142,14 +146,16 @@ def failed_batches(contenders: DataFrame, spark: SparkSession) -> DataFrame:
     """Uploads that fail because they hold one new event twice.
 
     ``contenders`` has one row per (event, upload) for every event staged twice
-    in some upload and absent from the fact table, with the upload's
-    ``batch_seq`` and the count ``n``. An upload fails when, for such an event
-    with ``n >= 2``, no earlier upload that did not fail holds it. Failure only
+    in some upload, with the upload's ``batch_seq``, the count ``n`` and
+    ``_known``, the order of the upload whose fact it is already, if any. An
+    upload fails when, for such an event with ``n >= 2``, neither an earlier
+    upload that did not fail nor an earlier upload's fact holds it, so a rerun
+    judges an upload as the first run did. Failure only
     grows with the failed set, so iterating from the empty set reaches the
     sequential answer; each round is a small job over the contested keys.
     """
     failed = spark.createDataFrame([], "batch_id string")
-    repeats = contenders.filter(F.col("n") >= 2)
+    repeats = contenders.filter((F.col("n") >= 2) & (F.col("_known").isNull() | (F.col("_known") >= F.col("batch_seq"))))
     while True:
         ok = contenders.join(failed, "batch_id", "left_anti")
         first_ok = ok.groupBy(*EVENT_KEY).agg(F.min("batch_seq").alias("_first_ok"))
@@ -184,6 +190,7 @@ def plan_import(
     existing_facts: DataFrame,
     ingested_at: dt.datetime,
     operation: str = IMPORT_OPERATION,
+    reopened: DataFrame | None = None,
 ) -> ImportPlan:
     """Decide every upload's outcome and the facts it inserts, as one plan.
 
@@ -193,20 +200,22 @@ def plan_import(
     per-upload counts and the choice of the first upload inserting each
     event reuse that partitioning, so a card used for a large share of all
     punches is spread by its punch times. Events already in
-    ``existing_facts`` are never new.
+    ``existing_facts`` are never inserted again; only the dates that the
+    staged punches touch are read from there.
     """
     # One pass over the staged rows counts them per (upload, card); the upload
     # summary and the per-card counts used to split hot cards both derive from it.
     cells = checkpointed(
         staged.groupBy("batch_id", "user_external_ref").agg(
-            F.count(F.lit(1)).alias("_n"), F.min("stg_id").alias("_seq"), F.min("loaded_at").alias("_first")
+            F.count(F.lit(1)).alias("_n"), F.min("stg_id").alias("_seq"), F.min("loaded_at").alias("_first"),
+            F.min("punch_at").alias("_from"), F.max("punch_at").alias("_to"),
         )
     )
     summary = cells.groupBy("batch_id").agg(
         F.min("_seq").alias("batch_seq"), F.min("_first").alias("first_loaded_at"), F.sum("_n").alias("staged_rows")
     )
     per_card = cells.groupBy("user_external_ref").agg(F.sum("_n").alias("_n"))
-    batches = checkpointed(with_batch_actions(summary, log, operation))
+    batches = checkpointed(with_batch_actions(summary, log, operation, reopened))
     todo = batches.filter(F.col("action") == "import")
     rows = with_upload(staged, todo, ["batch_seq"])
     # One shuffle of the screened rows, on columns every later grouping contains:
@@ -221,11 +230,15 @@ def plan_import(
     per_upload = (
         accepted.groupBy(*group_key, "batch_id", "batch_seq").agg(F.count(F.lit(1)).alias("n")).persist()
     )
-    known = existing_facts.select(*EVENT_KEY)
-    contested = (
-        per_upload.filter(F.col("n") >= 2).select(*EVENT_KEY).distinct().join(known, EVENT_KEY, "left_anti")
-    )
-    contenders = checkpointed(per_upload.drop("user_external_ref").join(contested, EVENT_KEY, "left_semi"))
+    span = cells.agg(F.to_date(F.min("_from")).alias("a"), F.to_date(F.max("_to")).alias("b")).first()
+    known = existing_facts.filter(F.col("punch_date").between(F.lit(span["a"]), F.lit(span["b"])))
+    contested = per_upload.filter(F.col("n") >= 2).select(*EVENT_KEY).distinct()
+    # Facts of uploads that aren't staged any more come from earlier runs: before every upload here.
+    order = batches.select("batch_id", F.col("batch_seq").alias("_seq"))
+    loaded = known.join(contested, EVENT_KEY, "left_semi").join(order, "batch_id", "left")
+    loaded = loaded.groupBy(*EVENT_KEY).agg(F.min(F.coalesce("_seq", F.lit(-1))).alias("_known"))
+    contenders = per_upload.drop("user_external_ref").join(contested, EVENT_KEY, "left_semi")
+    contenders = checkpointed(contenders.join(loaded, EVENT_KEY, "left"))
     failed = checkpointed(failed_batches(contenders, spark))
 
     firsts = (
@@ -233,7 +246,7 @@ def plan_import(
         .groupBy(*group_key)
         .agg(F.min_by("batch_id", "batch_seq").alias("batch_id"))
         .drop("user_external_ref")
-        .join(known, EVENT_KEY, "left_anti")
+        .join(known.select(*EVENT_KEY), EVENT_KEY, "left_anti")
     )
     facts = firsts.select(
         *EVENT_KEY,
@@ -314,9 +327,13 @@ def run_import(
     executed_by: str = "gatehouse",
     operation: str = IMPORT_OPERATION,
     stop_after_facts: bool = False,
+    reopened: DataFrame | None = None,
 ) -> ImportRun:
     """Import every staged upload once and append its attempt to the run log.
 
+    Uploads in ``reopened`` (column batch_id) are imported though they are
+    COMPLETED, because more of their rows arrived since.
+
     Order of writes: RUNNING events, then the facts, then the outcomes, so a
     stop at any point is safe to rerun: uploads without an outcome are handled
     again, their landed events are no longer new, and ``rows_affected`` is
@@ -326,7 +343,7 @@ def run_import(
     events = read_or_empty(spark, log_path, RUN_LOG_EVENTS)
     log = collapse_run_log(events)
     existing = read_or_empty(spark, facts_path, FACT_PUNCH)
-    plan = plan_import(spark, staged, users, log, existing, now, operation)
+    plan = plan_import(spark, staged, users, log, existing, now, operation, reopened)
 
     base = log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("b")).first()["b"]
     attempts = checkpointed(

@@ -112,3 +112,9 @@ def test_percent_rounds_half_up_and_guards_zero(spark):
     df = spark.createDataFrame([(1, 8), (0, 0), (2, 3), (1, 200), (None, 5)], "a long, b long")
     got = [r[0] for r in df.select(numeric.percent(F.col("a"), F.col("b"))).collect()]
     assert got == [Decimal("12.50"), Decimal("0.00"), Decimal("66.67"), Decimal("0.50"), None]
+
+
+def test_percent_rounds_once(spark):
+    df = spark.sql("SELECT 49999999L AS a, 1000000000000L AS b UNION ALL SELECT 50000000L, 1000000000000L UNION ALL SELECT -1L, 8L")
+    got = sorted(str(r[0]) for r in df.select(numeric.percent(F.col("a"), F.col("b"))).collect())
+    assert got == ["-12.50", "0.00", "0.01"]

@@ -151,3 +151,18 @@ def test_snapshot_parsing_keeps_text_and_rejects_bad_dates(spark):
     assert [(r.feed_id, r.position, r.external_ref, r.full_name, r.section) for r in rows] == [
         (1, 1, "S1 ", "Zoë", None)
     ]
+
+
+@pytest.mark.parametrize("mode", [history.LITERAL, history.CONTIGUOUS])
+def test_failed_calls_do_not_reach_later_valid_ones(spark, mode):
+    """Calls 2 and 3 fail; what call 3 says of Z must not make call 4 look like a duplicate. Made up for the test."""
+    row = lambda key, section, date: (key, "Name", "P1", section, date)
+    calls = [
+        [row("K1", "a", "2026-01-01"), row("K2", "a", "2026-01-01"), row("Z", "z0", "2026-01-01")],
+        [row("K1", "b", "2026-02-01"), row("K1", "c", "2026-02-02")],
+        [row("K2", "b", "2026-02-01"), row("K2", "c", "2026-02-02"), row("Z", "z1", "2026-02-01")],
+        [row("Z", "z0", "2026-03-01"), row("Z", "z2", "2026-03-02")],
+    ]
+    rows, outcomes, _ = merge(spark, calls, mode)
+    assert [outcomes[i][0] for i in (1, 2, 3, 4)] == ["applied", "failed", "failed", "applied"]
+    assert "z2" in {r[0] for r in rows} and "z1" not in {r[0] for r in rows}

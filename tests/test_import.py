@@ -154,3 +154,19 @@ def test_nightly_runner_matches_the_replay(spark, users):
     replay = attendance.close_days(seen, active, dt.date(2026, 5, 10), dt.date(2026, 5, 12))
     assert nightly == sorted(map(tuple, replay.collect()), key=repr)
     assert {(r[0], r[1]) for r in nightly if r[5] == "absent"} >= {(2, dt.date(2026, 5, 10))}
+
+
+@pytest.mark.parametrize("stop_first", [False, True])
+def test_outcomes_are_the_same_after_a_stop_and_a_rerun(spark, users, stop_first):
+    """B1 repeats an event that B2 holds once: B1 fails and B2 inserts it, however often the import runs."""
+    ws = Workspace(spark)
+    stg = staged(spark, [
+        (1, "B1", "STU001", 9, 0, "G1", "IN", 1), (2, "B1", "STU001", 9, 0, "G1", "IN", 1), (3, "B1", "STU002", 9, 5, "G1", "IN", 1),
+        (4, "B2", "STU001", 9, 0, "G1", "IN", 2),
+    ])
+    run(spark, ws, stg, users, stop_after_facts=stop_first)
+    for _ in range(2):
+        run(spark, ws, stg, users)
+        assert [(r.user_id, r.batch_id) for r in facts(spark, ws).collect()] == [(1, "B2")]
+        log = ingest.collapse_run_log(spark.read.parquet(ws.table("log")))
+        assert {r.status for r in log.filter("batch_id = 'B1' AND status <> 'RUNNING'").collect()} == {"FAILED"}

@@ -104,3 +104,18 @@ def test_history_stream_restart_matches_batch(spark):
     assert got == sorted(batch.drop("student_sk").collect(), key=repr)
     quarantined = spark.read.parquet(f"{root}/quarantine").select("feed_id", "reason").collect()
     assert sorted(tuple(r) for r in quarantined) == [(4, "bad_date"), (5, "duplicate_key")]
+
+
+def test_rows_that_arrive_after_their_upload_settled_are_imported(spark):
+    """The third row comes 26 hours after its upload's first one; made up for the test."""
+    users = spark.createDataFrame([(1, "STU001"), (2, "STU002")], "user_id long, external_ref string")
+    row = lambda sid, batch, card, day, hour: (sid, batch, card, T(2026, 5, 1, hour, 0, 0), "G", "IN", T(2026, 5, day, hour, 0, 0))
+    parts = [[row(1, "B1", "STU001", 2, 1)], [row(2, "B2", "STU001", 3, 2)], [row(3, "B1", "STU002", 3, 3)]]
+    ws = Workspace(spark)
+    for part in parts:
+        spark.createDataFrame(part, PUNCH_RAW).coalesce(1).write.mode("append").parquet(ws.table("arrivals"))
+        import_stream.run_import_stream(spark, ws.table("arrivals"), users, ws.table("landing"), ws.table("facts"), ws.table("log"),
+                                        ws.table("ckpt"), NOW, drain=False)
+    import_stream.import_settled(spark, ws.table("landing"), users, ws.table("facts"), ws.table("log"), NOW, None)
+    got = sorted((r.user_id, r.batch_id) for r in spark.read.schema(FACT_PUNCH).parquet(ws.table("facts")).collect())
+    assert got == [(1, "B1"), (1, "B2"), (2, "B1")]
