@@ -20,6 +20,15 @@ def _stars(links: DataFrame) -> DataFrame:
     return hung.union(least.select(F.col("m").alias("lo"), "hi")).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node that itself hangs on none."""
+    ends = links.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("lo", F.lit(0), F.lit(1))
+    )
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not ends.agg(F.max(F.col("up") + F.col("down") > 1)).first()[0]
+
+
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Columns ``node`` and ``root``, the smallest node of its component.
 
@@ -30,10 +39,7 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """
     links = edges.filter(F.col(a) != F.col(b)).select(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
     links = links.distinct().checkpoint()
-    state = F.struct(F.count("*"), F.sum(F.xxhash64("lo", "hi").cast("decimal(38,0)")))
-    before = None
-    while before != (now := tuple(links.agg(state.alias("s")).first()["s"])):
-        before = now
+    while not _settled(links):
         links = _stars(links).checkpoint()
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("root")).union(
         links.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()

@@ -30,14 +30,23 @@ def _packed(counts: np.ndarray, part: int) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _added(table: pa.Table) -> pa.Table:
+def _total(table: pa.Table) -> np.ndarray:
     total = np.zeros(SLICE, np.uint64)
     for piece in table["counts"].to_pylist():
         total += np.frombuffer(pa.decompress(piece, SLICE * 4, "zstd"), np.uint32)
-    packed = pa.compress(np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes(), "zstd").to_pybytes()
+    return np.minimum(total, 2**32 - 1)
+
+
+def _added(table: pa.Table) -> pa.Table:
+    packed = pa.compress(_total(table).astype(np.uint32).tobytes(), "zstd").to_pybytes()
     return pa.table({"slice": table["slice"][:1], "part": pa.array([0], pa.int32()), "counts": pa.array([packed], pa.binary())})
 
 
+def _levels(table: pa.Table) -> pa.Table:
+    levels = (2 * np.log2(_total(table) + 1.0)).astype(np.uint8).tobytes()
+    return pa.table({"slice": table["slice"][:1], "levels": pa.array([levels], pa.binary())})
+
+
 def frequency_levels(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = 22) -> np.ndarray:
     """One level a cell: about twice the binary logarithm of the number of items in it.
 
@@ -67,9 +76,8 @@ def frequency_levels(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[n
     schema = "slice int, part int, counts binary"
     tables = df.mapInArrow(count, schema)
     tables = tables.groupBy("slice", "part").applyInArrow(_added, schema)
-    tables = tables.groupBy("slice").applyInArrow(_added, schema)
     levels = np.zeros(1 << bits, np.uint8)
-    for row in tables.select("slice", "counts").toLocalIterator():
-        counts = np.frombuffer(pa.decompress(bytes(row["counts"]), SLICE * 4, "zstd"), np.uint32)
-        levels[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = 2 * np.log2(counts + 1.0)
+    # One byte a cell, whatever the size of the corpus.
+    for row in tables.groupBy("slice").applyInArrow(_levels, "slice int, levels binary").collect():
+        levels[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = np.frombuffer(row["levels"], np.uint8)
     return levels
