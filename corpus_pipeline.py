@@ -30,18 +30,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     return scored.filter(F.col("score") < TOXIC).select(docs.columns)
 
 
+def _leave_out(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id isn't in ``dropped``.
+
+    The ids are written first: Spark then knows their size before it plans the
+    join, and exchanges the texts only if the ids are too many to broadcast.
+    """
+    spark = docs.sparkSession
+    path = Workspace(spark).table("dropped")
+    dropped.select("doc_id").distinct().write.parquet(path)
+    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group that shares 80 % of its five-word runs."""
     groups = similar_texts(docs, shingle_words=5, percent=80)
-    copies = groups.filter(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _leave_out(docs, groups.filter(F.col("component_id") != F.col("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    found = contaminated_texts(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return _leave_out(docs, contaminated_texts(docs, benchmark))
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
