@@ -262,3 +262,36 @@ def collection_rate_by_program(invoices: DataFrame, users: DataFrame, programs:
 
 def as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+
+
+def account_statements(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every invoice and payment of a user in date order with the balance owed after it.
+
+    Payments count with reversed sign for the user of their invoice; those
+    without an invoice are left out. If an invoice id repeats, its payments go to
+    the smallest user id. The balance runs over day totals first and then within a
+    day, so a user with very many entries is spread by date. Entries with equal
+    date, type and id share one balance.
+    """
+    owners = invoices.groupBy("invoice_id").agg(F.min("user_id").alias("user_id"))
+    entries = invoices.select(
+        "user_id", F.lit("invoice").alias("entry_type"), F.col("invoice_id").alias("entry_id"),
+        F.col("invoice_date").alias("entry_date"), "amount",
+    ).unionByName(
+        payments.join(owners, "invoice_id").select(
+            "user_id", F.lit("payment").alias("entry_type"), F.col("payment_id").alias("entry_id"),
+            F.to_date("paid_at").alias("entry_date"), (-F.col("amount")).cast("decimal(18,2)").alias("amount"),
+        )
+    )
+    earlier = Window.partitionBy("user_id").orderBy("entry_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = entries.groupBy("user_id", "entry_date").agg(F.sum("amount").alias("_day"))
+    opening = days.select(
+        F.col("user_id").alias("_user"), F.col("entry_date").alias("_date"), F.sum("_day").over(earlier).alias("_opening")
+    )
+    so_far = F.sum("amount").over(Window.partitionBy("user_id", "entry_date").orderBy("entry_type", "entry_id"))
+    same_day = F.col("user_id").eqNullSafe(F.col("_user")) & F.col("entry_date").eqNullSafe(F.col("_date"))
+    zero = F.lit(0).cast(MONEY_SUM)
+    balance = F.coalesce("_opening", zero) + F.coalesce(so_far, zero)
+    return entries.join(opening, same_day).select(
+        "user_id", "entry_type", "entry_id", "entry_date", "amount", balance.cast(MONEY_SUM).alias("balance_after")
+    )

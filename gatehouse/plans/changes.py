@@ -1,4 +1,4 @@
-"""Change audit of the user dimension and applying a change set."""
+"""Change audit of the user and program dimensions and applying a change set."""
 
 from __future__ import annotations
 
@@ -31,6 +31,23 @@ def audit_user_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def audit_program_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inserts, updates and deletes of programs between the two extracts.
+
+    They are appended to the row audit table that holds the user changes too.
+    """
+    _, path = audited_user_changes(spark, base_dir)
+    changes = audit.audit_changes(
+        table(spark, base_dir, "dim_program_prev"), table(spark, base_dir, "dim_program"), ["program_id"]
+    )
+    audit.append_audit(spark, changes, path, "core", "dim_program", RUN_CLOCK, host_name="warehouse")
+    rows = spark.read.schema(ROW_AUDIT).parquet(path).filter(F.col("table_name") == "dim_program")
+    return rows.select(
+        F.from_json("pk_json", "program_id long")["program_id"].alias("program_id"),
+        "op", "pk_json", "before_json", "after_json",
+    )
+
+
 def upsert_users_from_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the audited change set to the previous extract, giving the current user table."""
     ws, path = audited_user_changes(spark, base_dir)

@@ -50,3 +50,8 @@ def collection_rate_by_program(spark: SparkSession, base_dir: str) -> DataFrame:
         table(spark, base_dir, "fact_invoice"), table(spark, base_dir, "dim_user"), table(spark, base_dir, "dim_program"),
         SPAN_START, SPAN_END,
     )
+
+
+def account_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statement of account per user: invoices and payments with the running balance."""
+    return kpi.account_statements(table(spark, base_dir, "fact_invoice"), table(spark, base_dir, "fact_payment"))

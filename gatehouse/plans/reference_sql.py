@@ -523,3 +523,14 @@ SELECT program_code, invoiced, collected, outstanding_balance,
        """ + _pct_or_zero(_CENTS.format(x="collected"), _CENTS.format(x="invoiced")) + """ AS collection_pct
 FROM s
 """
+
+ACCOUNT_STATEMENTS = """
+WITH entries AS (
+  SELECT user_id, 'invoice' AS entry_type, invoice_id AS entry_id, invoice_date AS entry_date, amount FROM fact_invoice
+  UNION ALL
+  SELECT i.user_id, 'payment', p.payment_id, CAST(p.paid_at AS DATE), CAST(-p.amount AS DECIMAL(18,2))
+  FROM fact_payment p JOIN (SELECT invoice_id, min(user_id) AS user_id FROM fact_invoice GROUP BY invoice_id) i USING (invoice_id))
+SELECT *, CAST(coalesce(sum(amount) OVER (
+         PARTITION BY user_id ORDER BY entry_date NULLS FIRST, entry_type, entry_id NULLS FIRST), 0) AS DECIMAL(28,2)) AS balance_after
+FROM entries
+"""

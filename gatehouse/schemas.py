@@ -87,6 +87,7 @@ SOURCE_TABLES = {
     "holiday": HOLIDAY,
     "dim_user": DIM_USER,
     "dim_user_prev": DIM_USER,
+    "dim_program_prev": DIM_PROGRAM,
     "punch_raw": PUNCH_RAW,
     "import_log": IMPORT_LOG,
     "snapshot_feed": SNAPSHOT_FEED,

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.operators import audit
-from gatehouse.plans.changes import audit_user_changes, upsert_users_from_changes
+from gatehouse.plans.changes import audit_program_changes, audit_user_changes, upsert_users_from_changes
 from gatehouse.plans.common import table
-from gatehouse.schemas import DIM_USER
+from gatehouse.schemas import DIM_PROGRAM, DIM_USER
 
 D, T = dt.date, dt.datetime
 
@@ -55,3 +55,10 @@ def test_user_extracts_round_trip(spark, sf001):
     assert rows.filter(F.col("op").isin("I", "U", "D")).count() == rows.count() > 0
     merged = upsert_users_from_changes(spark, sf001)
     assert sorted(merged.collect()) == sorted(table(spark, sf001, "dim_user").collect())
+
+
+def test_program_changes_turn_the_old_extract_into_the_new(spark, sf001):
+    rows = audit_program_changes(spark, sf001)
+    assert {r.op for r in rows.select("op").distinct().collect()} == {"I", "U", "D"}
+    merged = audit.apply_changes(table(spark, sf001, "dim_program_prev"), rows, ["program_id"], DIM_PROGRAM)
+    assert sorted(merged.collect()) == sorted(table(spark, sf001, "dim_program").collect())
