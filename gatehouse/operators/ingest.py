@@ -290,12 +290,12 @@ class ImportRun:
 
 
 def _log_events(rows: DataFrame, status: Column, finished: Column, affected: Column, error: Column, seq: int,
-                operation: str, executed_by: str, started_at: dt.datetime) -> DataFrame:
+                operation: str, executed_by: str, started_at: dt.datetime, source: str | None) -> DataFrame:
     return rows.select(
         F.col("log_id").cast("long"),
         "batch_id",
         F.lit(operation).alias("operation"),
-        F.lit(None).cast("string").alias("source"),
+        F.lit(source).cast("string").alias("source"),
         F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
         finished.cast("timestamp_ntz").alias("finished_at"),
         status.alias("status"),
@@ -312,6 +312,39 @@ def seed_run_log(spark: SparkSession, log: DataFrame, log_path: str) -> None:
         .write.mode("append").parquet(log_path)
 
 
+def start_run(
+    spark: SparkSession, log_path: str, batch_id: str, operation: str, now: dt.datetime,
+    source: str | None = None, executed_by: str = "gatehouse",
+) -> int:
+    """Log an attempt of any operation as RUNNING and return its ``log_id``.
+
+    Ids follow the largest one in the log, so attempts are to be started one at a time.
+    """
+    log_id = (read_or_empty(spark, log_path, RUN_LOG_EVENTS).agg(F.max("log_id")).first()[0] or 0) + 1
+    row = (log_id, batch_id, operation, source, now, None, RUNNING, None, None, executed_by, 0)
+    spark.createDataFrame([row], RUN_LOG_EVENTS).write.mode("append").parquet(log_path)
+    return log_id
+
+
+def finish_run(
+    spark: SparkSession, log_path: str, log_id: int, status: str, now: dt.datetime,
+    rows_affected: int | None = None, error_message: str | None = None,
+) -> None:
+    """Log the outcome of an attempt that ``start_run`` began; long messages are cut."""
+    if status not in (COMPLETED, FAILED, SKIPPED):
+        raise ValueError(f"{status} is not an outcome")
+    events = spark.read.schema(RUN_LOG_EVENTS).parquet(log_path).filter(F.col("log_id") == log_id)
+    attempt = collapse_run_log(events).first()
+    if attempt is None or attempt["status"] != RUNNING:
+        raise ValueError(f"attempt {log_id} is not running")
+    message = error_message and error_message[:ERROR_LIMIT]
+    outcome = attempt.asDict() | {
+        "finished_at": now, "status": status, "rows_affected": rows_affected, "error_message": message, "event_seq": 1,
+    }
+    row = tuple(outcome[name] for name in RUN_LOG_EVENTS.fieldNames())
+    spark.createDataFrame([row], RUN_LOG_EVENTS).write.mode("append").parquet(log_path)
+
+
 def write_facts(facts: DataFrame, facts_path: str) -> None:
     """Append facts to the table partitioned by punch date, one writer per date."""
     facts.hint("rebalance", "punch_date").write.mode("append").partitionBy("punch_date").parquet(facts_path)
@@ -328,11 +361,13 @@ def run_import(
     operation: str = IMPORT_OPERATION,
     stop_after_facts: bool = False,
     reopened: DataFrame | None = None,
+    source: str | None = None,
 ) -> ImportRun:
     """Import every staged upload once and append its attempt to the run log.
 
     Uploads in ``reopened`` (column batch_id) are imported though they are
-    COMPLETED, because more of their rows arrived since.
+    COMPLETED, because more of their rows arrived since. ``source`` names the
+    files the staged rows came from, comma-separated, for the log.
 
     Order of writes: RUNNING events, then the facts, then the outcomes, so a
     stop at any point is safe to rerun: uploads without an outcome are handled
@@ -350,7 +385,7 @@ def run_import(
         plan.batches.select("batch_id", "batch_seq", "action", (F.lit(base) + F.col("batch_seq")).alias("log_id"))
     )
     null = F.lit(None)
-    _log_events(attempts, F.lit(RUNNING), null, null, null, 0, operation, executed_by, now) \
+    _log_events(attempts, F.lit(RUNNING), null, null, null, 0, operation, executed_by, now, source) \
         .write.mode("append").parquet(log_path)
 
     write_facts(plan.facts, facts_path)
@@ -372,7 +407,7 @@ def run_import(
         .otherwise(F.lit(COMPLETED))
     )
     affected = F.when(status == COMPLETED, F.coalesce(F.col("landed"), F.lit(0)))
-    _log_events(outcome, status, F.lit(now), affected, F.col("error_message"), 1, operation, executed_by, now) \
+    _log_events(outcome, status, F.lit(now), affected, F.col("error_message"), 1, operation, executed_by, now, source) \
         .write.mode("append").parquet(log_path)
     return ImportRun(attempts.select("batch_id", "log_id"), facts_path, log_path)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.operators import ingest
+from gatehouse.plans.imports import upload_outcomes
 from gatehouse.schemas import FACT_PUNCH, IMPORT_LOG, PUNCH_RAW, RUN_LOG_EVENTS
 from gatehouse.workspace import Workspace
 
@@ -117,6 +118,24 @@ def test_stop_between_fact_write_and_log_then_retry(spark, users):
     assert facts(spark, ws).count() == 3
     finished = {b: v for b, v in log_rows(spark, ws).items()}
     assert finished == {"B1": ("COMPLETED", 2), "B2": ("COMPLETED", 1)}
+    outcomes = upload_outcomes(spark, stg, ws.table("facts"), ws.table("log")).orderBy("batch_id").collect()
+    assert [tuple(r) for r in outcomes] == [
+        ("B1", "COMPLETED", 2, 2, T(2026, 5, 10, 9, 0, 0), T(2026, 5, 10, 17, 0, 0)),
+        ("B2", "COMPLETED", 1, 1, T(2026, 5, 10, 9, 0, 0), T(2026, 5, 10, 9, 0, 0)),
+    ]
+
+
+def test_any_operation_can_log_its_start_and_outcome(spark):
+    log_path = Workspace(spark).table("log")
+    first = ingest.start_run(spark, log_path, "P1", "IMPORT_PAYMENTS", NOW, source="a.csv,b.csv")
+    second = ingest.start_run(spark, log_path, "P2", "IMPORT_PAYMENTS", NOW)
+    ingest.finish_run(spark, log_path, first, "FAILED", NOW, error_message="x" * 5000)
+    rows = {r.log_id: r for r in ingest.collapse_run_log(spark.read.schema(RUN_LOG_EVENTS).parquet(log_path)).collect()}
+    assert (first, second) == (1, 2)
+    assert (rows[1].status, rows[1].source, len(rows[1].error_message)) == ("FAILED", "a.csv,b.csv", ingest.ERROR_LIMIT)
+    assert (rows[2].status, rows[2].finished_at) == ("RUNNING", None)
+    with pytest.raises(ValueError):
+        ingest.finish_run(spark, log_path, first, "COMPLETED", NOW)
 
 
 def test_batch_profile_counts(spark, users):
