@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tokens import word_encoder
+from gatehouse.llm.tokens import WordEncoder
 from gatehouse.llm.words import text_groups
 
 #: Tokens of an index shard.
@@ -107,7 +107,7 @@ def pack_texts(
         from pyspark import TaskContext
 
         sequence = TaskContext.get().partitionId() << 33
-        encoder, end = word_encoder(tokenizer), np.array([end_id], np.uint32).tobytes()
+        encoder, end = WordEncoder(tokenizer), np.array([end_id], np.uint32).tobytes()
         held: list[tuple[object, np.ndarray, int]] = []  # id, ids, and how many of them are packed already
         tokens = 0
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import unicodedata
 from array import array
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -28,14 +27,11 @@ def _byte_letters() -> dict[int, int]:
 _LETTERS = _byte_letters()
 
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file, kept with its words between the tasks of a worker."""
-    return WordEncoder(path)
-
-
 class WordEncoder:
-    """Encodes texts by a byte-level tokenizer that lowers them and splits at white space and around runs of letters."""
+    """Encodes texts by a byte-level tokenizer that lowers them and splits at white space and around runs of letters.
+
+    Make one for each task: its words take far more memory than a worker should keep for later tasks.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
