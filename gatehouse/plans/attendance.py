@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import attendance, ingest
 from gatehouse.plans.common import SPAN_END, SPAN_START, ImportedFacts, import_all, table
-from gatehouse.workspace import Workspace
+from gatehouse.schemas import FACT_PUNCH, RUN_LOG_EVENTS
+from gatehouse.workspace import Workspace, checkpointed, read_or_empty
 
 # The day the single-day close reports on.
 STATUS_DAY = dt.date(2026, 1, 14)
@@ -62,15 +63,14 @@ def nightly_import_and_close(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reclose_late_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """List days with late facts and re-close only those partitions of the nightly table."""
+    """List all days with late facts and re-close those that the nightly table holds, leaving its other partitions."""
     imported, path, batches = _nightly(spark, base_dir)
-    late = attendance.late_facts(imported.facts(), batches).filter(
-        F.col("attendance_date").between(F.lit(SPAN_START), F.lit(SPAN_END))
-    )
+    late = attendance.late_facts(imported.facts(), batches)
     late_path = imported.ws.table("late_days")
     late.write.mode("overwrite").parquet(late_path)
     late = spark.read.parquet(late_path)
-    reclose(spark, imported, table(spark, base_dir, "dim_user"), late, path)
+    held = late.filter(F.col("attendance_date").between(F.lit(SPAN_START), F.lit(SPAN_END)))
+    reclose(spark, imported, table(spark, base_dir, "dim_user"), held, path)
     return late
 
 
@@ -92,19 +92,29 @@ def late_arriving_punches(spark: SparkSession, base_dir: str) -> DataFrame:
     return attendance.late_staged_punches(table(spark, base_dir, "punch_raw"))
 
 
-def close_night(spark: SparkSession, base_dir: str, ws: Workspace, night: dt.date, executed_by: str = "nightly") -> None:
-    """One night of the routine: import what is staged by D+2 00:00, then close D.
+def close_night(
+    spark: SparkSession, staged: DataFrame, users: DataFrame, ws: Workspace, night: dt.date, executed_by: str = "nightly"
+) -> None:
+    """One night of the routine: import the uploads first loaded before D+2 00:00, then close D.
 
-    Appends facts and run log rows and overwrites the one date partition of
-    the daily table. Running it for each night in order gives the table of
+    Appends facts and run log rows below ``ws`` and overwrites the one date
+    partition of the daily table. An upload is handled on one night only,
+    whatever its outcome; one whose attempt a stop left RUNNING is taken up
+    again. Running it for each night in order gives the table of
     ``nightly_import_and_close``.
     """
     moment = dt.datetime.combine(night + dt.timedelta(days=2), dt.time())
-    staged = table(spark, base_dir, "punch_raw")
-    first = ingest.batch_summary(staged).filter(F.col("first_loaded_at") < F.lit(moment).cast("timestamp_ntz"))
-    ready = staged.join(first.select("batch_id"), "batch_id", "left_semi")
     log_path, facts_path = ws.table("import_log"), ws.table("fact_punch")
-    ingest.run_import(spark, ready, table(spark, base_dir, "dim_user"), facts_path, log_path, moment, executed_by)
-    facts = spark.read.parquet(facts_path)
-    daily = attendance.close_days(facts, table(spark, base_dir, "dim_user"), night, night)
+    log = ingest.collapse_run_log(read_or_empty(spark, log_path, RUN_LOG_EVENTS))
+    handled = log.filter(
+        (F.col("operation") == ingest.IMPORT_OPERATION) & (F.col("executed_by") == executed_by) & F.col("finished_at").isNotNull()
+    )
+    ready = checkpointed(
+        ingest.batch_summary(staged)
+        .filter(F.col("first_loaded_at") < F.lit(moment).cast("timestamp_ntz"))
+        .join(handled.select("batch_id"), "batch_id", "left_anti")
+    )
+    if not ready.isEmpty():
+        ingest.run_import(spark, ingest.with_upload(staged, ready, []), users, facts_path, log_path, moment, executed_by)
+    daily = attendance.close_days(read_or_empty(spark, facts_path, FACT_PUNCH), users, night, night)
     attendance.write_daily(daily, ws.table("fact_daily_attendance"))

@@ -159,7 +159,6 @@ LATE_FACT_DAYS = (
 SELECT CAST(f.punch_at AS DATE) AS attendance_date, count(*) AS late_facts
 FROM facts f JOIN batches b USING (batch_id)
 WHERE b.first_loaded_at >= CAST(CAST(f.punch_at AS DATE) + 2 AS TIMESTAMP)
-  AND CAST(f.punch_at AS DATE) BETWEEN DATE '2025-08-01' AND DATE '2026-07-31'
 GROUP BY 1
 """
 )

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.operators import ingest
+from gatehouse.operators import attendance, ingest
+from gatehouse.plans.attendance import close_night
 from gatehouse.plans.imports import upload_outcomes
 from gatehouse.schemas import FACT_PUNCH, IMPORT_LOG, PUNCH_RAW, RUN_LOG_EVENTS
 from gatehouse.workspace import Workspace
@@ -146,33 +147,34 @@ def test_batch_profile_counts(spark, users):
     assert (r.first_loaded_at, r.last_loaded_at) == (T(2026, 5, 11, 1, 0, 0), T(2026, 5, 11, 2, 0, 0))
 
 
-def test_nightly_runner_matches_the_replay(spark, users):
-    from gatehouse.operators import attendance
-
-    # Three nights; B3 holds a late punch of 10 May, first loaded on 13 May. Made up for the test.
+def test_nightly_runner_handles_each_upload_once_and_matches_the_replay(spark):
+    # Four nights, the last without uploads. B2 fails, as it repeats an event; B3 holds a late punch of 10 May.
+    # Made up for the test.
     rows = [
         (1, "B1", "STU001", T(2026, 5, 10, 9, 0, 0), "G", "IN", T(2026, 5, 11, 1, 0, 0)),
         (2, "B2", "STU002", T(2026, 5, 11, 9, 0, 0), "G", "IN", T(2026, 5, 12, 1, 0, 0)),
-        (3, "B3", "STU002", T(2026, 5, 10, 8, 0, 0), "G", "IN", T(2026, 5, 13, 1, 0, 0)),
-        (4, "B3", "STU001", T(2026, 5, 12, 9, 0, 0), "G", "IN", T(2026, 5, 13, 1, 0, 0)),
+        (3, "B2", "STU002", T(2026, 5, 11, 9, 0, 0), "G", "IN", T(2026, 5, 12, 1, 0, 0)),
+        (4, "B3", "STU002", T(2026, 5, 10, 8, 0, 0), "G", "IN", T(2026, 5, 13, 1, 0, 0)),
+        (5, "B3", "STU001", T(2026, 5, 12, 9, 0, 0), "G", "IN", T(2026, 5, 13, 1, 0, 0)),
+        (6, "B3", "STU002", T(2026, 5, 11, 9, 0, 0), "G", "IN", T(2026, 5, 13, 1, 0, 0)),
     ]
     stg = spark.createDataFrame(rows, PUNCH_RAW)
-    active = spark.createDataFrame([(1, True), (2, True)], "user_id long, is_active boolean")
-    ws = Workspace(spark)
-    for night in (dt.date(2026, 5, 10), dt.date(2026, 5, 11), dt.date(2026, 5, 12)):
-        moment = dt.datetime.combine(night + dt.timedelta(days=2), dt.time())
-        ready = stg.join(ingest.batch_summary(stg).filter(F.col("first_loaded_at") < F.lit(moment).cast("timestamp_ntz"))
-                         .select("batch_id"), "batch_id", "left_semi")
-        ingest.run_import(spark, ready, users, ws.table("facts"), ws.table("log"), moment)
-        attendance.write_daily(attendance.close_days(facts(spark, ws), active, night, night), ws.table("daily"))
-    nightly = sorted(map(tuple, attendance.read_daily(spark, ws.table("daily")).collect()), key=repr)
+    people = spark.createDataFrame([(1, "STU001", True), (2, "STU002", True)], "user_id long, external_ref string, is_active boolean")
+    ws, nights = Workspace(spark), [dt.date(2026, 5, d) for d in (10, 11, 12, 13)]
+    for night in nights:
+        close_night(spark, stg, people, ws, night)
+    log = ingest.collapse_run_log(spark.read.schema(RUN_LOG_EVENTS).parquet(ws.table("import_log")))
+    attempts = sorted((r.batch_id, r.status, r.rows_affected, r.started_at.day) for r in log.collect())
+    assert attempts == [("B1", "COMPLETED", 1, 12), ("B2", "FAILED", None, 13), ("B3", "COMPLETED", 3, 14)]
+    daily = attendance.read_daily(spark, ws.table("fact_daily_attendance"))
+    nightly = sorted(map(tuple, daily.collect()), key=repr)
+    present = {(r[0], r[1].day) for r in nightly if r[5] != "absent"}
+    assert len(nightly) == 8 and present == {(1, 10), (1, 12)}
 
     all_ws = Workspace(spark)
-    ingest.run_import(spark, stg, users, all_ws.table("facts"), all_ws.table("log"), NOW)
-    seen = attendance.visible_nightly(facts(spark, all_ws), ingest.batch_summary(stg), dt.date(2026, 5, 10))
-    replay = attendance.close_days(seen, active, dt.date(2026, 5, 10), dt.date(2026, 5, 12))
-    assert nightly == sorted(map(tuple, replay.collect()), key=repr)
-    assert {(r[0], r[1]) for r in nightly if r[5] == "absent"} >= {(2, dt.date(2026, 5, 10))}
+    run(spark, all_ws, stg, people)
+    seen = attendance.visible_nightly(facts(spark, all_ws), ingest.batch_summary(stg), nights[0])
+    assert nightly == sorted(map(tuple, attendance.close_days(seen, people, nights[0], nights[-1]).collect()), key=repr)
 
 
 @pytest.mark.parametrize("stop_first", [False, True])
