@@ -2,9 +2,11 @@
 
 Known shapes are found by pattern. Beyond them, source code and configuration
 syntax is read as pairs of a name and a literal (``name = "literal"``,
-``"name": literal``, ``name := 'a' + 'b'``). A name given to another name
-carries its literal along, and a literal counts as a secret when any name it
-reaches is a sensitive one and the literal looks like a credential.
+``"name": literal``, ``'name' => 'literal'``, ``name := 'a' + 'b'``), also with
+a type between them (``name: type = "literal"``) or with several names
+(``name = other = "literal"``). A name given to another name carries its
+literal along, and a literal counts as a secret when any name it reaches is a
+sensitive one and the literal looks like a credential.
 """
 
 from __future__ import annotations
@@ -42,7 +44,10 @@ SENSITIVE = {
 THRESHOLD = 0.7
 PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxx|\*\*\*|<.*>|^\$?\{")
 
-_OPERATOR = re.compile(r":=|[:=]")
+_OPERATOR = re.compile(r":=|=>|[:=]")
+#: A type or a name, as it stands between two operators: ``Optional[str]``, ``&'static str``, ``string | undefined``.
+_TYPE = r"[&*]*+(?:'\w++[ \t]++)?+(?:(?:mut|dyn|const)[ \t]++)?+[A-Za-z_$][\w.$]*+(?:::\w++)*+(?>[\[<][^\n=]{0,200}[\]>])?+\??+"
+_BETWEEN = re.compile(rf"""[ \t]*+({_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+)(?:[ \t]++=(?![=>~])|=(?=[ \t]*+["']))""")
 _LITERAL = re.compile(r'''[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;)\]}]+))''')
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -67,11 +72,18 @@ def named_literals(text: str) -> list[tuple[int, int, str, float]]:
     at = 0
     while op := _OPERATOR.search(text, at):
         line = max(at, text.rfind("\n", at, op.start()) + 1)
-        left = text[line : op.start()].rstrip(" \t\"'])")
+        left = text[line : op.start()].rstrip(" \t\"'])?")
         i = len(left)
         while i and (left[i - 1].isalnum() or left[i - 1] in "_-.$"):
             i -= 1
         name, at, parts = left[i:], op.end(), []
+        if not name and op[0] == ":" and text[at : at + 1].isalpha():  # the mark of a symbol, whose name follows
+            continue
+        names, between = [name] if name else [], []
+        while middle := _BETWEEN.match(text, at):
+            between.append((middle.start(1), middle.end(1)))
+            names.append(middle[1])
+            at = middle.end()
         while literal := _LITERAL.match(text, at):
             kind = literal.lastindex
             if kind == 3 and literal[3] in constants:
@@ -82,14 +94,22 @@ def named_literals(text: str) -> list[tuple[int, int, str, float]]:
             if kind == 3 or not (plus := re.compile(r"[ \t]*\+").match(text, at)):
                 break
             at = plus.end()
-        if not name or not parts:
+        if not names or not parts:
+            continue
+        # What follows a colon is a type: it may tell of a secret, but holds no value for later.
+        typed = names[1] if name and between and op[0] == ":" else None
+        constants |= dict.fromkeys((n for n in names if n != typed), parts)
+        name, score = max(((n, name_score(n)) for n in names), key=lambda n: n[1])
+        if score < THRESHOLD:
             continue
-        constants[name] = parts
-        score = name_score(name)
-        if score >= THRESHOLD and _looks_secret("".join(text[a:b] for a, b, _ in parts), all(q for *_, q in parts)):
-            for a, b, _ in parts:
-                if score > found.get((a, b), ("", 0.0))[1]:
-                    found[a, b] = (name, score)
+        values = [parts]
+        if not all(quoted for *_, quoted in parts):  # then a word between the operators can be the value itself
+            values += [[(a, b, False)] for a, b in between]
+        for value in values:
+            if _looks_secret("".join(text[a:b] for a, b, _ in value), all(q for *_, q in value)):
+                for a, b, _ in value:
+                    if score > found.get((a, b), ("", 0.0))[1]:
+                        found[a, b] = (name, score)
     return [(a, b, name, score) for (a, b), (name, score) in sorted(found.items()) if b > a]
 
 
