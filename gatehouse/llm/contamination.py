@@ -26,9 +26,11 @@ LEAST_WORDS, LEAST_SHARE = 13, 0.8
 _SLOT = re.compile(
     rb"(?P<number>\d+(?:[.,]\d+)*)(?: ?(?P<unit>km|cm|mm|m|kg|g|mg|ml|l|h|s|min|hours?|minutes?|seconds?|days?|weeks?|months?|years?"
     rb"|miles?|feet|inches|pounds?|dollars?|euros?|cents?|percent|%)(?![A-Za-z0-9\x80-\xff]))?"
-    rb"|(?<=[a-z0-9,;:\x80-\xff] )(?P<name>[A-Z][a-z\x80-\xff]+)"
+    rb"|(?<=[a-z0-9,;:\x80-\xff] )(?P<name>[A-Z][a-z\x80-\xff]+)(?![A-Za-z0-9\x80-\xff])"
 )
 _NUMBER, _UNIT, _NAME = b"\x01", b"\x02", b"\x03"
+#: A text's own bytes of these values are white space.
+_UNMARKED = bytes(32 if c in (1, 2, 3) else c for c in range(256))
 #: Letters, digits, placeholders and parts of characters beyond ASCII make words; all else separates them.
 _WORDS = bytes(c if c in (1, 2, 3) or c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _PLACEHOLDERS = hashed_words([b" ".join((_NUMBER, _UNIT, _NAME))])[0]
@@ -48,7 +50,7 @@ def template(text: bytes) -> tuple[bytes, list[bytes]]:
             return b" " + _NUMBER + b" " + _UNIT + b" "
         return b" " + _NUMBER + b" "
 
-    made = _SLOT.sub(place, text)
+    made = _SLOT.sub(place, text.translate(_UNMARKED))
     return made if made.isascii() else made.decode("utf-8", "replace").lower().encode(), slots
 
 
