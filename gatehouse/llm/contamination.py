@@ -3,13 +3,16 @@
 Numbers, units and names within sentences become typed placeholders, so that a
 re-parameterised question keeps its template. Windows of template words are
 joined by hash between texts and benchmark. Where they meet, what stands in
-the placeholders must correspond one to one over the whole passage.
+the placeholders must correspond one to one over the whole passage. Names and
+units are known by their case, so windows of the plain words are joined too:
+they find a copy that is written all in capitals or in small letters.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ from gatehouse.llm.words import hashed_words, mixed, text_groups
 
 #: Words of a window, and how many of them must not be placeholders.
 WINDOW, LITERAL = 6, 3
+#: Sets hashes of plain windows apart from those of templates.
+PLAIN = 64 + WINDOW
 #: Words of a benchmark item that must be found in a text, or this share of a shorter one's.
 LEAST_WORDS, LEAST_SHARE = 13, 0.8
 _SLOT = re.compile(
@@ -30,6 +35,7 @@ _SLOT = re.compile(
 )
 _NUMBER, _UNIT, _NAME = b"\x01", b"\x02", b"\x03"
 #: A text's own bytes of these values are white space.
+_KEPT = bytes.maketrans(b".,%", b"\x01\x02\x03")
 _UNMARKED = bytes(32 if c in (1, 2, 3) else c for c in range(256))
 #: Letters, digits, placeholders and parts of characters beyond ASCII make words; all else separates them.
 _WORDS = bytes(c if c in (1, 2, 3) or c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -50,43 +56,83 @@ def template(text: bytes) -> tuple[bytes, list[bytes]]:
             return b" " + _NUMBER + b" " + _UNIT + b" "
         return b" " + _NUMBER + b" "
 
-    made = _SLOT.sub(place, text.translate(_UNMARKED))
+    made = _SLOT.sub(place, b" ".join(text.translate(_UNMARKED).split()))
     return made if made.isascii() else made.decode("utf-8", "replace").lower().encode(), slots
 
 
-def template_windows(texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
-    """For each text: its place, hashes of its windows, whether each says enough, slots before each word, and the slots."""
+def _plain(slots: list[bytes]) -> np.ndarray:
+    """Hashes of what stood in placeholders, each as one word."""
+    # Marks within numbers and the percent sign would separate words.
+    blob = b" ".join(slots).translate(_KEPT)
+    return hashed_words([blob if blob.isascii() else blob.decode("utf-8", "replace").lower().encode()], table=_WORDS)[0]
+
+
+def _runs(words: np.ndarray, seed: int) -> np.ndarray:
+    """A hash of each run of ``WINDOW`` words."""
+    hashes = np.full(max(0, len(words) - WINDOW + 1), seed, np.uint64)
+    for k in range(WINDOW):
+        hashes = mixed(hashes * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(hashes)])
+    return hashes
+
+
+@dataclass
+class Windows:
+    """The windows of one text, by the word at which they begin."""
+
+    hashes: np.ndarray  # of template words
+    says: np.ndarray  # whether enough of them are no placeholders
+    plain: np.ndarray  # hashes of the same windows with what stood in the placeholders
+    before: np.ndarray  # placeholders before each word
+    slots: list[bytes]
+
+    @property
+    def all_hashes(self) -> np.ndarray:
+        return np.concatenate([self.hashes[self.says], self.plain])
+
+
+def template_windows(texts: list[bytes | None]) -> Iterator[tuple[int, Windows]]:
+    """The place of each text and its windows."""
     for a, b in text_groups(texts):
         made = [template(t or b"") for t in texts[a:b]]
         words, offsets = hashed_words([t for t, _ in made], table=_WORDS)
         slot = np.isin(words, _PLACEHOLDERS)
         before = np.concatenate([[0], np.cumsum(slot)])
-        count = max(0, len(words) - WINDOW + 1)
-        hashes = np.full(count, WINDOW, np.uint64)
-        for k in range(WINDOW):
-            hashes = mixed(hashes * np.uint64(0x9E3779B97F4A7C15) + words[k : k + count])
-        says = WINDOW - (before[WINDOW : WINDOW + count] - before[:count]) >= LITERAL
+        hashes = _runs(words, WINDOW)
+        says = WINDOW - (before[WINDOW : WINDOW + len(hashes)] - before[: len(hashes)]) >= LITERAL
+        words[slot] = _plain([s for _, slots in made for s in slots])
+        plain = _runs(words, PLAIN)
         for i in range(b - a):
             first, last = offsets[i], max(offsets[i], offsets[i + 1] - WINDOW + 1)
-            yield a + i, hashes[first:last], says[first:last], before[first : offsets[i + 1] + 1] - before[first], made[i][1]
+            yield a + i, Windows(
+                hashes[first:last], says[first:last], plain[first:last], before[first : offsets[i + 1] + 1] - before[first], made[i][1]
+            )
 
 
 def _windows(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """A row per window (id, n_words, at, hash, slots); only those whose cell in ``known`` is used, if given."""
+    """A row per window (id, n_words, at, hash, slots); only those whose cell in ``known`` is used, if given.
+
+    Plain windows have null slots.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, ats, hashes, slots, sizes = [], [], [], [], []
-            for i, own, says, before, filled in template_windows(batch["text"].to_pylist()):
+            for i, own in template_windows(batch["text"].to_pylist()):
+                says, plain = own.says, np.ones(len(own.plain), bool)
                 if shared.value is not None:
-                    says = says & (levels_of(own, shared.value) > 0)
+                    says = says & (levels_of(own.hashes, shared.value) > 0)
+                    plain = levels_of(own.plain, shared.value) > 0
                 for at in np.flatnonzero(says):
-                    rows.append(i)
                     ats.append(at)
-                    hashes.append(own[at])
-                    slots.append([s.decode("utf-8", "replace") for s in filled[before[at] : before[at + WINDOW]]])
-                    sizes.append(len(before) - 1)
+                    hashes.append(own.hashes[at])
+                    slots.append([s.decode("utf-8", "replace") for s in own.slots[own.before[at] : own.before[at + WINDOW]]])
+                for at in np.flatnonzero(plain):
+                    ats.append(at)
+                    hashes.append(own.plain[at])
+                    slots.append(None)
+                rows += [i] * (len(ats) - len(rows))
+                sizes += [len(own.before) - 1] * (len(ats) - len(sizes))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(ats, pa.int64()),
                  pa.array(np.array(hashes, np.uint64).astype(np.int64)), pa.array(slots, pa.list_(pa.string()))],
@@ -104,7 +150,7 @@ def contaminated_texts(
 
     Columns: both ids, ``words_found`` (words of the item found, in windows of
     ``WINDOW``), ``item_words`` and ``verbatim`` (false if numbers, names or
-    units differ). A document contains an item when ``LEAST_WORDS`` of its
+    units differ in a passage found by its template). A document contains an item when ``LEAST_WORDS`` of its
     words are found, or ``LEAST_SHARE`` of a shorter item's. Case, punctuation
     and white space don't count. Null and empty texts, and items of fewer than
     ``WINDOW`` words, match nothing; repeated rows of an id count once.
@@ -112,22 +158,23 @@ def contaminated_texts(
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("binary").alias("text"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     known = frequency_levels(
-        items.select("text"), lambda batch: (own[says] for _, own, says, _, _ in template_windows(batch["text"].to_pylist()))
+        items.select("text"), lambda batch: (own.all_hashes for _, own in template_windows(batch["text"].to_pylist()))
     )
     wanted = _windows(items, None).select(
         F.col("id").alias("item"), F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots")
     )
     met = _windows(texts, known).join(wanted, "hash")
     # Windows of one occurrence of an item lie at the same distance in both.
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    occurrence = met.groupBy("id", "item", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))  # none of plain windows
+    plain = F.col("slots").isNull().alias("plain")
+    occurrence = met.groupBy("id", "item", "item_words", plain, (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("ats"), pairs.alias("pairs")
     )
     one_to_one = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
     words = lambda ats: F.size(F.array_distinct(F.flatten(F.transform(ats, lambda a: F.sequence(a, a + WINDOW - 1)))))
     found = occurrence.filter(one_to_one).groupBy("id", "item", "item_words").agg(
         words(F.array_distinct(F.flatten(F.collect_set("ats")))).cast("long").alias("words_found"),
-        F.max(F.forall("pairs", lambda p: p["item_slots"] == p["slots"])).alias("verbatim"),
+        F.coalesce(F.max(F.when(~F.col("plain"), F.forall("pairs", lambda p: p["item_slots"] == p["slots"]))), F.lit(True)).alias("verbatim"),
     )
     enough = F.col("words_found") >= F.least(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * LEAST_SHARE))
     return found.filter(enough).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "words_found", "item_words", "verbatim")
