@@ -5,7 +5,8 @@ re-parameterised question keeps its template. Windows of template words are
 joined by hash between texts and benchmark. Where they meet, what stands in
 the placeholders must correspond one to one over the whole passage. Names and
 units are known by their case, so windows of the plain words are joined too:
-they find a copy that is written all in capitals or in small letters.
+they find a copy that is written all in capitals or in small letters. Items
+shorter than a window are sought as whole sequences of plain words.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from gatehouse.llm.words import hashed_words, mixed, text_groups
 
 #: Words of a window, and how many of them must not be placeholders.
 WINDOW, LITERAL = 6, 3
-#: Sets hashes of plain windows apart from those of templates.
-PLAIN = 64 + WINDOW
+#: Sets hashes of plain words apart from those of templates.
+PLAIN = 64
 #: Words of a benchmark item that must be found in a text, or this share of a shorter one's.
 LEAST_WORDS, LEAST_SHARE = 13, 0.8
 _SLOT = re.compile(
@@ -67,10 +68,10 @@ def _plain(slots: list[bytes]) -> np.ndarray:
     return hashed_words([blob if blob.isascii() else blob.decode("utf-8", "replace").lower().encode()], table=_WORDS)[0]
 
 
-def _runs(words: np.ndarray, seed: int) -> np.ndarray:
-    """A hash of each run of ``WINDOW`` words."""
-    hashes = np.full(max(0, len(words) - WINDOW + 1), seed, np.uint64)
-    for k in range(WINDOW):
+def _runs(words: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """A hash of each run of ``width`` words."""
+    hashes = np.full(max(0, len(words) - width + 1), seed + width, np.uint64)
+    for k in range(width):
         hashes = mixed(hashes * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(hashes)])
     return hashes
 
@@ -81,7 +82,8 @@ class Windows:
 
     hashes: np.ndarray  # of template words
     says: np.ndarray  # whether enough of them are no placeholders
-    plain: np.ndarray  # hashes of the same windows with what stood in the placeholders
+    plain: np.ndarray  # hashes of runs of words with what stood in the placeholders
+    plain_at: np.ndarray  # where each of these runs begins
     before: np.ndarray  # placeholders before each word
     slots: list[bytes]
 
@@ -90,8 +92,12 @@ class Windows:
         return np.concatenate([self.hashes[self.says], self.plain])
 
 
-def template_windows(texts: list[bytes | None]) -> Iterator[tuple[int, Windows]]:
-    """The place of each text and its windows."""
+def template_windows(texts: list[bytes | None], short: list[int] | None = None) -> Iterator[tuple[int, Windows]]:
+    """The place of each text and its windows.
+
+    Plain runs have ``WINDOW`` words, and also each number of words in
+    ``short``; without it, a text shorter than a window is one run.
+    """
     for a, b in text_groups(texts):
         made = [template(t or b"") for t in texts[a:b]]
         words, offsets = hashed_words([t for t, _ in made], table=_WORDS)
@@ -100,15 +106,23 @@ def template_windows(texts: list[bytes | None]) -> Iterator[tuple[int, Windows]]
         hashes = _runs(words, WINDOW)
         says = WINDOW - (before[WINDOW : WINDOW + len(hashes)] - before[: len(hashes)]) >= LITERAL
         words[slot] = _plain([s for _, slots in made for s in slots])
-        plain = _runs(words, PLAIN)
+        plain = {width: _runs(words, width, PLAIN) for width in (range(1, WINDOW) if short is None else short)}
+        whole = _runs(words, WINDOW, PLAIN)
         for i in range(b - a):
             first, last = offsets[i], max(offsets[i], offsets[i + 1] - WINDOW + 1)
+            runs, ats = [whole[first:last]], [np.arange(last - first)]
+            for width, own in plain.items():
+                if short is not None or width == offsets[i + 1] - first:
+                    found, at = np.unique(own[first : max(first, offsets[i + 1] - width + 1)], return_index=True)
+                    runs.append(found)
+                    ats.append(at)
             yield a + i, Windows(
-                hashes[first:last], says[first:last], plain[first:last], before[first : offsets[i + 1] + 1] - before[first], made[i][1]
+                hashes[first:last], says[first:last], np.concatenate(runs), np.concatenate(ats),
+                before[first : offsets[i + 1] + 1] - before[first], made[i][1],
             )
 
 
-def _windows(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
+def _windows(texts: DataFrame, known: np.ndarray | None = None, short: list[int] | None = None) -> DataFrame:
     """A row per window (id, n_words, at, hash, slots); only those whose cell in ``known`` is used, if given.
 
     Plain windows have null slots.
@@ -118,7 +132,7 @@ def _windows(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, ats, hashes, slots, sizes = [], [], [], [], []
-            for i, own in template_windows(batch["text"].to_pylist()):
+            for i, own in template_windows(batch["text"].to_pylist(), short):
                 says, plain = own.says, np.ones(len(own.plain), bool)
                 if shared.value is not None:
                     says = says & (levels_of(own.hashes, shared.value) > 0)
@@ -127,9 +141,9 @@ def _windows(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
                     ats.append(at)
                     hashes.append(own.hashes[at])
                     slots.append([s.decode("utf-8", "replace") for s in own.slots[own.before[at] : own.before[at + WINDOW]]])
-                for at in np.flatnonzero(plain):
-                    ats.append(at)
-                    hashes.append(own.plain[at])
+                for k in np.flatnonzero(plain):
+                    ats.append(own.plain_at[k])
+                    hashes.append(own.plain[k])
                     slots.append(None)
                 rows += [i] * (len(ats) - len(rows))
                 sizes += [len(own.before) - 1] * (len(ats) - len(sizes))
@@ -152,18 +166,20 @@ def contaminated_texts(
     ``WINDOW``), ``item_words`` and ``verbatim`` (false if numbers, names or
     units differ in a passage found by its template). A document contains an item when ``LEAST_WORDS`` of its
     words are found, or ``LEAST_SHARE`` of a shorter item's. Case, punctuation
-    and white space don't count. Null and empty texts, and items of fewer than
-    ``WINDOW`` words, match nothing; repeated rows of an id count once.
+    and white space don't count. An item of fewer than ``WINDOW`` words must be
+    found whole and word for word. Null and empty texts match nothing; repeated
+    rows of an id count once.
     """
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("binary").alias("text"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     known = frequency_levels(
         items.select("text"), lambda batch: (own.all_hashes for _, own in template_windows(batch["text"].to_pylist()))
     )
-    wanted = _windows(items, None).select(
+    wanted = _windows(items).select(
         F.col("id").alias("item"), F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots")
     )
-    met = _windows(texts, known).join(wanted, "hash")
+    short = [r["item_words"] for r in wanted.filter(F.col("item_words") < WINDOW).select("item_words").distinct().collect()]
+    met = _windows(texts, known, short).join(wanted, "hash")
     # Windows of one occurrence of an item lie at the same distance in both.
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))  # none of plain windows
     plain = F.col("slots").isNull().alias("plain")
@@ -173,7 +189,7 @@ def contaminated_texts(
     one_to_one = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
     words = lambda ats: F.size(F.array_distinct(F.flatten(F.transform(ats, lambda a: F.sequence(a, a + WINDOW - 1)))))
     found = occurrence.filter(one_to_one).groupBy("id", "item", "item_words").agg(
-        words(F.array_distinct(F.flatten(F.collect_set("ats")))).cast("long").alias("words_found"),
+        F.least(words(F.array_distinct(F.flatten(F.collect_set("ats")))).cast("long"), "item_words").alias("words_found"),
         F.coalesce(F.max(F.when(~F.col("plain"), F.forall("pairs", lambda p: p["item_slots"] == p["slots"]))), F.lit(True)).alias("verbatim"),
     )
     enough = F.col("words_found") >= F.least(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * LEAST_SHARE))
