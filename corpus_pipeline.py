@@ -30,28 +30,43 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     return scored.filter(F.col("score") < TOXIC).select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``_key`` of id and text, as ids can repeat or be null; null ids come last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("hash"))
+    return docs.withColumn("_key", key)
+
+
 def _leave_out(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``dropped``.
+    """The documents whose key isn't in ``dropped``.
 
-    The ids are written first: Spark then knows their size before it plans the
-    join, and exchanges the texts only if the ids are too many to broadcast.
+    The keys are written first: Spark then knows their size before it plans the
+    join, and exchanges the texts only if the keys are too many to broadcast.
     """
     spark = docs.sparkSession
     path = Workspace(spark).table("dropped")
-    dropped.select("doc_id").distinct().write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    dropped.select("_key").distinct().write.parquet(path)
+    return _keyed(docs).join(spark.read.parquet(path), "_key", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group that shares 80 % of its five-word runs."""
-    groups = similar_texts(docs, shingle_words=5, percent=80)
-    return _leave_out(docs, groups.filter(F.col("component_id") != F.col("doc_id")))
+    path = Workspace(spark).table("groups")
+    similar_texts(_keyed(docs), shingle_words=5, percent=80, id_col="_key").write.parquet(path)
+    groups = spark.read.parquet(path)
+    copies = groups.filter(F.col("component_id") != F.col("_key")).select("_key")
+    # Rows alike in id and text share a key: all are left out, then one comes back.
+    repeated_path = Workspace(spark).table("repeated")
+    first = groups.filter((F.col("component_id") == F.col("_key")) & (F.col("n_shingles") > 0))
+    first.groupBy("_key").count().filter("count > 1").select("_key").write.parquet(repeated_path)
+    repeated = spark.read.parquet(repeated_path)
+    one_each = _keyed(docs).join(repeated, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    return _leave_out(docs, copies.union(repeated)).union(one_each)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return _leave_out(docs, contaminated_texts(docs, benchmark))
+    return _leave_out(docs, contaminated_texts(_keyed(docs), benchmark, id_col="_key"))
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
