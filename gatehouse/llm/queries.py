@@ -15,6 +15,7 @@ from gatehouse.llm.contamination import contaminated_texts
 from gatehouse.llm.language_model import learn_language, score_language
 from gatehouse.llm.nearest import nearest
 from gatehouse.llm.packing import pack_texts
+from gatehouse.llm.pieces import decode_pieces, encode_pieces
 from gatehouse.llm.quality import learn_quality, score_quality
 from gatehouse.llm.credentials import secret_findings, span_list
 from gatehouse.llm.sharding import shard_by_size
@@ -117,3 +118,14 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_language(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's piece ids, the bytes they stand for, and the text they spell, as digests."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(_table(spark, base_dir, "documents"), vocabulary)
+    encoded = encoded.withColumn("spans", F.sha2(F.concat("begins", "ends"), 256)).drop("begins", "ends")
+    return decode_pieces(encoded, vocabulary, keep=["doc_id", "spans"]).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"), F.col("spans").alias("spans_sha256"),
+    )
