@@ -3,7 +3,8 @@
 Uploads (``batch_id``) are handled in load order, each at most once: an upload
 already COMPLETED for the operation is skipped; otherwise its rows are resolved
 to users, their direction normalised, and every event not yet in the fact table
-is inserted. An upload holding one new event twice fails as a whole.
+is inserted. An upload holding one new event twice fails as a whole. Rows of
+unknown cards or directions go to a table of their own, with the reason.
 
 The rule reads as sequential, but only uploads that repeat an event
 depend on their predecessors. Everything else is decided key by key in one
@@ -16,12 +17,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.hashing import row_hash, timestamp_text
 from gatehouse.operators.joins import hot_keys, lookup_join
-from gatehouse.schemas import FACT_PUNCH, RUN_LOG_EVENTS
+from gatehouse.operators.rejects import append_rejects
+from gatehouse.schemas import FACT_PUNCH, REJECTED_PUNCH, RUN_LOG_EVENTS
 from gatehouse.workspace import checkpointed, read_or_empty
 
 IMPORT_OPERATION = "IMPORT_ATTENDANCE"
@@ -31,6 +33,7 @@ EVENT_KEY = ["user_id", "punch_at", "device_id", "direction"]
 # Longest error message the run log keeps.
 ERROR_LIMIT = 2000
 
+FAILURES = "batch_id string, error_message string"
 RUNNING, COMPLETED, SKIPPED, FAILED = "RUNNING", "COMPLETED", "SKIPPED_IDEMPOTENT", "FAILED"
 
 
@@ -96,6 +99,20 @@ def with_batch_actions(
     ).drop("_done")
 
 
+def in_call_order(calls: DataFrame) -> DataFrame:
+    """Calls for uploads with ``batch_seq``, their place by ``called_at`` and then ``batch_id``.
+
+    Only the calls of one moment are ranked together; the moments are few.
+    """
+    moments = calls.groupBy("called_at").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("called_at").rowsBetween(Window.unboundedPreceding, -1)
+    moments = moments.select("called_at", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("called_at").orderBy("batch_id"))
+    return calls.withColumn("_place", place).join(moments, "called_at").select(
+        "batch_id", "source", "called_at", (F.col("_before") + F.col("_place")).alias("batch_seq")
+    )
+
+
 def with_upload(staged: DataFrame, batches: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Attach upload attributes to staged rows; an upload holding a large share of rows is broadcast."""
     n = _partitions(staged)
@@ -119,9 +136,10 @@ def punch_hash(user_id: Column, punch_at: Column, device_id: Column, direction:
 class ImportPlan:
     """What an import run will do, before anything is written."""
 
-    batches: DataFrame  # batch_id, batch_seq, first_loaded_at, staged_rows, action
+    batches: DataFrame  # batch_id, batch_seq, staged_rows, action, and source and called_at of announced uploads
     failed: DataFrame  # batch_id, error_message
     facts: DataFrame  # new facts, FACT_PUNCH columns
+    rejects: DataFrame  # dropped staged rows, REJECTED_PUNCH columns
     cached: DataFrame | None = None  # intermediate kept in memory until the facts are written
 
 
@@ -191,18 +209,29 @@ def plan_import(
     ingested_at: dt.datetime,
     operation: str = IMPORT_OPERATION,
     reopened: DataFrame | None = None,
+    calls: DataFrame | None = None,
+    on_duplicate: str = "fail",
 ) -> ImportPlan:
     """Decide every upload's outcome and the facts it inserts, as one plan.
 
-    Uploads are handled in order of their smallest ``stg_id``. Upload and
+    Uploads are handled in order of their smallest ``stg_id``, or in that of
+    ``calls``, which then also says which uploads there are. Upload and
     user lookups split off keys holding a large share of the rows; the
     screened rows are then shuffled once on card, time and device, and the
     per-upload counts and the choice of the first upload inserting each
     event reuse that partitioning, so a card used for a large share of all
     punches is spread by its punch times. Events already in
     ``existing_facts`` are never inserted again; only the dates that the
-    staged punches touch are read from there.
+    staged punches touch are read from there. One pass over the staged rows
+    yields both the accepted events and the rejected rows.
     """
+    if on_duplicate not in ("fail", "drop"):
+        raise ValueError(f"on_duplicate must be fail or drop, not {on_duplicate}")
+    if calls is not None:
+        calls = checkpointed(in_call_order(calls))
+        per_upload = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+        named = with_upload(staged, calls.join(per_upload, "batch_id"), ["called_at"])
+        staged = named.filter(F.col("loaded_at") < F.col("called_at")).drop("called_at")
     # One pass over the staged rows counts them per (upload, card); the upload
     # summary and the per-card counts used to split hot cards both derive from it.
     cells = checkpointed(
@@ -214,6 +243,8 @@ def plan_import(
     summary = cells.groupBy("batch_id").agg(
         F.min("_seq").alias("batch_seq"), F.min("_first").alias("first_loaded_at"), F.sum("_n").alias("staged_rows")
     )
+    if calls is not None:
+        summary = calls.join(summary.drop("batch_seq"), "batch_id", "left").fillna(0, "staged_rows")
     per_card = cells.groupBy("user_external_ref").agg(F.sum("_n").alias("_n"))
     batches = checkpointed(with_batch_actions(summary, log, operation, reopened))
     todo = batches.filter(F.col("action") == "import")
@@ -221,14 +252,19 @@ def plan_import(
     # One shuffle of the screened rows, on columns every later grouping contains:
     # a user has one card, so (card, user) groups exactly like the user alone.
     raw_key = ["user_external_ref", "punch_at", "device_id"]
-    screened = screen_staged(rows, users, per_card).repartition(*raw_key)
-    accepted = screened.filter(F.col("reason").isNull()).select(
-        "user_external_ref", "user_id", "punch_at", "device_id", F.col("direction_norm").alias("direction"),
-        "batch_id", "batch_seq",
-    )
+    kept = F.col("reason").isNull()
+    screened = screen_staged(rows, users, per_card).select(
+        "user_external_ref", "user_id", "punch_at", "device_id", "batch_id", "batch_seq", "reason",
+        F.when(kept, F.col("direction_norm")).otherwise(F.col("direction")).alias("direction"),
+        F.when(~kept, F.col("stg_id")).alias("stg_id"),
+    ).repartition(*raw_key)
     group_key = ["user_external_ref", *EVENT_KEY]
-    per_upload = (
-        accepted.groupBy(*group_key, "batch_id", "batch_seq").agg(F.count(F.lit(1)).alias("n")).persist()
+    # Accepted rows are counted per event and upload; rejected ones stay apart by their stg_id.
+    judged = screened.groupBy(*group_key, "batch_id", "batch_seq", "reason", "stg_id").agg(F.count(F.lit(1)).alias("n")).persist()
+    per_upload = judged.filter(kept).drop("reason", "stg_id")
+    rejects = judged.filter(~kept).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(
+        "stg_id", "batch_id", "user_external_ref", "punch_at", "device_id", "direction", "reason",
+        F.lit(ingested_at).cast("timestamp_ntz").alias("rejected_at"),
     )
     span = cells.agg(F.to_date(F.min("_from")).alias("a"), F.to_date(F.max("_to")).alias("b")).first()
     known = existing_facts.filter(F.col("punch_date").between(F.lit(span["a"]), F.lit(span["b"])))
@@ -239,7 +275,7 @@ def plan_import(
     loaded = loaded.groupBy(*EVENT_KEY).agg(F.min(F.coalesce("_seq", F.lit(-1))).alias("_known"))
     contenders = per_upload.drop("user_external_ref").join(contested, EVENT_KEY, "left_semi")
     contenders = checkpointed(contenders.join(loaded, EVENT_KEY, "left"))
-    failed = checkpointed(failed_batches(contenders, spark))
+    failed = checkpointed(failed_batches(contenders, spark)) if on_duplicate == "fail" else spark.createDataFrame([], FAILURES)
 
     firsts = (
         per_upload.join(failed.select("batch_id"), "batch_id", "left_anti")
@@ -255,7 +291,7 @@ def plan_import(
         F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"),
         F.to_date("punch_at").alias("punch_date"),
     )
-    return ImportPlan(batches=batches, failed=failed, facts=facts, cached=per_upload)
+    return ImportPlan(batches=batches, failed=failed, facts=facts, rejects=rejects, cached=judged)
 
 
 def collapse_run_log(events: DataFrame) -> DataFrame:
@@ -271,8 +307,6 @@ def collapse_run_log(events: DataFrame) -> DataFrame:
 
 def recent_runs(log: DataFrame, operation: str = IMPORT_OPERATION, n: int = 10) -> DataFrame:
     """The ``n`` latest attempts of ``operation``, newest first, numbered from 1."""
-    from pyspark.sql import Window
-
     top = log.filter(F.col("operation") == operation).orderBy(
         F.col("started_at").desc(), F.col("log_id").desc()
     ).limit(n)
@@ -289,21 +323,43 @@ class ImportRun:
     log_path: str
 
 
-def _log_events(rows: DataFrame, status: Column, finished: Column, affected: Column, error: Column, seq: int,
-                operation: str, executed_by: str, started_at: dt.datetime, source: str | None) -> DataFrame:
-    return rows.select(
+def log_attempts(attempts: DataFrame, log_path: str, operation: str, executed_by: str) -> None:
+    """Append the start of attempts to the run log.
+
+    ``attempts`` has ``log_id``, ``batch_id``, ``source`` and ``started_at``.
+    """
+    _append_events(attempts, log_path, operation, executed_by, 0, F.lit(None), F.lit(RUNNING), F.lit(None), F.lit(None))
+
+
+def log_outcomes(outcomes: DataFrame, log_path: str, operation: str, executed_by: str) -> None:
+    """Append how attempts ended: the columns of their start, and ``action``, ``error_message`` and ``landed`` rows.
+
+    An attempt ends when it started, by the clock of the run.
+    """
+    status = (
+        F.when(F.col("action") == "skip", F.lit(SKIPPED))
+        .when(F.col("error_message").isNotNull(), F.lit(FAILED))
+        .otherwise(F.lit(COMPLETED))
+    )
+    affected = F.when(status == COMPLETED, F.coalesce(F.col("landed"), F.lit(0)))
+    _append_events(outcomes, log_path, operation, executed_by, 1, F.col("started_at"), status, affected, F.col("error_message"))
+
+
+def _append_events(rows: DataFrame, log_path: str, operation: str, executed_by: str, seq: int, finished: Column,
+                   status: Column, affected: Column, error: Column) -> None:
+    rows.select(
         F.col("log_id").cast("long"),
         "batch_id",
         F.lit(operation).alias("operation"),
-        F.lit(source).cast("string").alias("source"),
-        F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
+        F.col("source").cast("string"),
+        F.col("started_at").cast("timestamp_ntz"),
         finished.cast("timestamp_ntz").alias("finished_at"),
         status.alias("status"),
         affected.cast("int").alias("rows_affected"),
         error.cast("string").alias("error_message"),
         F.lit(executed_by).alias("executed_by"),
         F.lit(seq).alias("event_seq"),
-    )
+    ).write.mode("append").parquet(log_path)
 
 
 def seed_run_log(spark: SparkSession, log: DataFrame, log_path: str) -> None:
@@ -362,6 +418,9 @@ def run_import(
     stop_after_facts: bool = False,
     reopened: DataFrame | None = None,
     source: str | None = None,
+    calls: DataFrame | None = None,
+    rejects_path: str | None = None,
+    on_duplicate: str = "fail",
 ) -> ImportRun:
     """Import every staged upload once and append its attempt to the run log.
 
@@ -369,25 +428,40 @@ def run_import(
     COMPLETED, because more of their rows arrived since. ``source`` names the
     files the staged rows came from, comma-separated, for the log.
 
-    Order of writes: RUNNING events, then the facts, then the outcomes, so a
-    stop at any point is safe to rerun: uploads without an outcome are handled
-    again, their landed events are no longer new, and ``rows_affected`` is
-    counted from the facts tagged with the upload. ``stop_after_facts``
-    leaves the outcomes unwritten, as a crash after the fact write would.
+    ``calls`` (batch_id, source, called_at; each upload once) names the uploads
+    instead of leaving it to the staged rows: they run in order of the calls,
+    each sees only rows loaded before its call, and one for which nothing was
+    staged is COMPLETED with 0 rows, so that later rows of it are never loaded.
+
+    ``on_duplicate="drop"`` inserts a new event once that an upload holds
+    several times, where the default fails the upload. Dropped rows are appended
+    to ``rejects_path``, unless told otherwise the fact table's path with
+    ``_rejected`` behind it.
+
+    Order of writes: RUNNING events, then rejects and facts, then the outcomes,
+    so a stop at any point is safe to rerun: uploads without an outcome are
+    handled again, rejects and events that have landed are no longer new, and
+    ``rows_affected`` is counted from the facts tagged with the upload.
+    ``stop_after_facts`` leaves the outcomes unwritten, as a crash after the
+    fact write would.
     """
     events = read_or_empty(spark, log_path, RUN_LOG_EVENTS)
     log = collapse_run_log(events)
     existing = read_or_empty(spark, facts_path, FACT_PUNCH)
-    plan = plan_import(spark, staged, users, log, existing, now, operation, reopened)
+    plan = plan_import(spark, staged, users, log, existing, now, operation, reopened, calls, on_duplicate)
 
     base = log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("b")).first()["b"]
+    batches = plan.batches
+    if calls is None:
+        batches = batches.withColumns({"source": F.lit(source), "called_at": F.lit(now).cast("timestamp_ntz")})
     attempts = checkpointed(
-        plan.batches.select("batch_id", "batch_seq", "action", (F.lit(base) + F.col("batch_seq")).alias("log_id"))
+        batches.select(
+            "batch_id", "action", (F.lit(base) + F.col("batch_seq")).alias("log_id"), "source", F.col("called_at").alias("started_at")
+        )
     )
-    null = F.lit(None)
-    _log_events(attempts, F.lit(RUNNING), null, null, null, 0, operation, executed_by, now, source) \
-        .write.mode("append").parquet(log_path)
+    log_attempts(attempts, log_path, operation, executed_by)
 
+    append_rejects(spark, plan.rejects, rejects_path or f"{facts_path}_rejected", REJECTED_PUNCH, ["batch_id", "stg_id"])
     write_facts(plan.facts, facts_path)
     if plan.cached is not None:
         plan.cached.unpersist()
@@ -401,14 +475,7 @@ def run_import(
         .agg(F.count(F.lit(1)).alias("landed"))
     )
     outcome = attempts.join(plan.failed, "batch_id", "left").join(landed, "batch_id", "left")
-    status = (
-        F.when(F.col("action") == "skip", F.lit(SKIPPED))
-        .when(F.col("error_message").isNotNull(), F.lit(FAILED))
-        .otherwise(F.lit(COMPLETED))
-    )
-    affected = F.when(status == COMPLETED, F.coalesce(F.col("landed"), F.lit(0)))
-    _log_events(outcome, status, F.lit(now), affected, F.col("error_message"), 1, operation, executed_by, now, source) \
-        .write.mode("append").parquet(log_path)
+    log_outcomes(outcome, log_path, operation, executed_by)
     return ImportRun(attempts.select("batch_id", "log_id"), facts_path, log_path)
 
 

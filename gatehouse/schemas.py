@@ -64,6 +64,16 @@ FACT_PUNCH = _s(
     ("direction", StringType()), ("batch_id", StringType()), ("row_hash", StringType()),
     ("ingested_at", TimestampNTZType()), ("punch_date", DateType()),
 )
+REJECTED_PUNCH = _s(
+    ("stg_id", LongType()), ("batch_id", StringType()), ("user_external_ref", StringType()),
+    ("punch_at", TimestampNTZType()), ("device_id", StringType()), ("direction", StringType()),
+    ("reason", StringType()), ("rejected_at", TimestampNTZType()),
+)
+STAGED_PAYMENT = StructType([StructField("batch_id", StringType(), True), *FACT_PAYMENT.fields])
+STORED_PAYMENT = StructType([*FACT_PAYMENT.fields, StructField("batch_id", StringType(), True)])
+REJECTED_PAYMENT = StructType([
+    *STAGED_PAYMENT.fields, StructField("reason", StringType(), True), StructField("rejected_at", TimestampNTZType(), True),
+])
 DAILY_ATTENDANCE = _s(
     ("user_id", LongType()), ("first_in", TimestampNTZType()), ("last_out", TimestampNTZType()),
     ("duration_minutes", IntegerType()), ("status", StringType()), ("attendance_date", DateType()),
