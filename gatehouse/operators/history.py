@@ -277,17 +277,20 @@ def resolve_failed_calls(spark: SparkSession, snaps: DataFrame, state: DataFrame
         failed = checkpointed(failed.unionByName(settled))
 
 
-def merge_history(spark: SparkSession, calls: DataFrame, state: DataFrame, mode: str = CONTIGUOUS):
+def merge_history(
+    spark: SparkSession, calls: DataFrame, state: DataFrame, mode: str = CONTIGUOUS, keys: DataFrame | None = None
+):
     """Apply parsed calls, in ``feed_id`` order, to a history ``state``.
 
     Returns ``(history, outcomes)``: the new history with every row (new rows
-    get a ``student_sk`` above the state's maximum) and one row per call with
-    ``outcome`` applied or failed and the ``reason``.
+    get a ``student_sk`` above the maximum in ``keys``, the state unless told
+    otherwise) and one row per call with ``outcome`` applied or failed and the
+    ``reason``.
     """
     snaps = checkpointed(student_hash(snapshot_rows(calls)))
     failed, out = resolve_failed_calls(spark, snaps, state, mode)
     kept = out.filter(F.col("student_sk").isNotNull())
-    fresh = assign_keys(out.filter(F.col("student_sk").isNull()), state, "student_sk", ["external_ref", "feed_id", "position"])
+    fresh = assign_keys(out.filter(F.col("student_sk").isNull()), state if keys is None else keys, "student_sk", ["external_ref", "feed_id", "position"])
     history = kept.select(*HISTORY_COLUMNS).unionByName(fresh.select(*HISTORY_COLUMNS))
     reasons = calls.select("feed_id", "snapshots", "reason").join(
         failed.withColumn("_dup", F.lit("duplicate_key")), "feed_id", "left"

@@ -1,10 +1,9 @@
 """The student history merge applied to snapshot calls as they arrive.
 
-Each micro-batch merges its calls, in ``feed_id`` order, into the history
-left by the previous batch and writes the result to a new location named
-by the epoch; a progress table records each epoch's state. A replayed epoch
-starts again from the state before it, so it rewrites the same result, and
-failed calls are quarantined per epoch.
+Each micro-batch is a version of the history store: it merges its calls, in
+``feed_id`` order, into the versions before it and rewrites only the buckets
+of the students they name. A replayed micro-batch therefore gives the same
+result; failed calls are quarantined with each.
 """
 
 from __future__ import annotations
@@ -13,21 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators import history
-from gatehouse.schemas import SNAPSHOT_FEED, STUDENT_HISTORY
-from gatehouse.workspace import read_or_empty
-
-PROGRESS_SCHEMA = "epoch long, state_path string, last_feed_id long, calls long"
-
-
-def state_before(spark: SparkSession, root: str, epoch: int | None = None) -> DataFrame:
-    """The history written by the latest epoch before ``epoch`` (all epochs when None)."""
-    progress = read_or_empty(spark, f"{root}/progress", spark.createDataFrame([], PROGRESS_SCHEMA).schema)
-    if epoch is not None:
-        progress = progress.filter(F.col("epoch") < epoch)
-    last = progress.agg(F.max_by("state_path", "epoch").alias("p")).first()["p"]
-    if last is None:
-        return history.empty_history(spark)
-    return spark.read.schema(STUDENT_HISTORY).parquet(last)
+from gatehouse.operators.history_store import merge_version
+from gatehouse.schemas import SNAPSHOT_FEED
 
 
 def run_history_stream(
@@ -38,19 +24,9 @@ def run_history_stream(
     feed = spark.readStream.schema(SNAPSHOT_FEED).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_path)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        state = state_before(spark, root, epoch)
-        calls = history.parse_calls(batch)
-        new_state, outcomes = history.merge_history(spark, calls, state, mode)
-        state_path = f"{root}/states/epoch={epoch}"
-        new_state.write.mode("overwrite").parquet(state_path)
-        out = outcomes.checkpoint(eager=True)
-        failed = out.filter(F.col("outcome") == "failed").select("feed_id", "reason")
+        outcomes = merge_version(spark, root, epoch, batch, mode)
+        failed = outcomes.filter(F.col("outcome") == "failed").select("feed_id", "reason")
         batch.join(failed, "feed_id").write.mode("overwrite").parquet(f"{root}/quarantine/epoch={epoch}")
-        summary = out.agg(F.max("feed_id").alias("last_feed_id"), F.count(F.lit(1)).alias("calls"))
-        summary.select(
-            F.lit(epoch).cast("long").alias("epoch"), F.lit(state_path).alias("state_path"),
-            F.col("last_feed_id").cast("long"), F.col("calls").cast("long"),
-        ).write.mode("append").parquet(f"{root}/progress")
 
     query = (
         feed.writeStream.foreachBatch(apply)

@@ -33,7 +33,7 @@ def merge(spark, calls, mode):
 
 
 def snap(section, date):
-    return ("S1", "Alice", "BTC", section, date)
+    return ("K17", "Noor Idris", "PG-LAW", section, date)
 
 
 BASE = [[snap("A", "2026-01-01")], [snap("B", "2026-04-01")]]
@@ -95,13 +95,13 @@ def test_failed_calls_change_nothing(spark, mode):
     calls = BASE + [
         [snap("C", "2026-05-01"), snap("D", "2026-06-01")],  # two changes of one key
         [snap("E", "2026-02-30")],  # impossible date
-        [("S2", "Bo", "BTC", None, "2026-01-01"), ("S2", "Bo", "BTC", "X", "2026-01-02")],  # two new rows of one key
-        [("S3", "Cy", "BTC", None, "2026-01-01")],
+        [("S2", "Bo", "PG-LAW", None, "2026-01-01"), ("S2", "Bo", "PG-LAW", "X", "2026-01-02")],  # two new rows of one key
+        [("S3", "Cy", "PG-LAW", None, "2026-01-01")],
     ]
     rows, outcomes, hist = merge(spark, calls, mode)
     assert outcomes == {1: ("applied", None), 2: ("applied", None), 3: ("failed", "duplicate_key"),
                         4: ("failed", "bad_date"), 5: ("failed", "duplicate_key"), 6: ("applied", None)}
-    assert sorted(r.external_ref for r in hist.collect()) == ["S1", "S1", "S3"]
+    assert sorted(r.external_ref for r in hist.collect()) == ["K17", "K17", "S3"]
 
 
 def test_a_failed_call_does_not_block_a_later_one(spark):

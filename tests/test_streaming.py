@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import attendance, history, ingest
 from gatehouse.schemas import FACT_PUNCH, PUNCH_RAW, RUN_LOG_EVENTS, SNAPSHOT_FEED
+from gatehouse.operators.history_store import read_history
 from gatehouse.streaming import daily, history as history_stream, imports as import_stream
 from gatehouse.workspace import Workspace
 
@@ -98,7 +99,7 @@ def test_history_stream_restart_matches_batch(spark):
     history_stream.run_history_stream(spark, src, root, ws.table("ckpt"))
     spark.createDataFrame(rows[3:], SNAPSHOT_FEED).coalesce(1).write.mode("append").parquet(src)
     history_stream.run_history_stream(spark, src, root, ws.table("ckpt"))
-    got = sorted(history_stream.state_before(spark, root).drop("student_sk").collect(), key=repr)
+    got = sorted(read_history(spark, root).drop("student_sk").collect(), key=repr)
     batch, _ = history.merge_history(spark, history.parse_calls(spark.createDataFrame(rows, SNAPSHOT_FEED)),
                                      history.empty_history(spark), history.CONTIGUOUS)
     assert got == sorted(batch.drop("student_sk").collect(), key=repr)
