@@ -27,7 +27,9 @@ from gatehouse.llm.words import hashed_words, mixed, text_groups
 WINDOW, LITERAL = 6, 3
 #: Sets hashes of plain words apart from those of templates.
 PLAIN = 64
-#: Words of a benchmark item that must be found in a text, or this share of a shorter one's.
+#: Words that may be put into or left out of a passage, as a share of the item's.
+DRIFT = 0.5
+#: Words of a benchmark item that must be found in one passage of a text, or this share of a shorter one's.
 LEAST_WORDS, LEAST_SHARE = 13, 0.8
 _SLOT = re.compile(
     rb"(?P<number>\d+(?:[.,]\d+)*)(?: ?(?P<unit>km|cm|mm|m|kg|g|mg|ml|l|h|s|min|hours?|minutes?|seconds?|days?|weeks?|months?|years?"
@@ -165,7 +167,8 @@ def contaminated_texts(
     Columns: both ids, ``words_found`` (words of the item found, in windows of
     ``WINDOW``), ``item_words`` and ``verbatim`` (false if numbers, names or
     units differ in a passage found by its template). A document contains an item when ``LEAST_WORDS`` of its
-    words are found, or ``LEAST_SHARE`` of a shorter item's. Case, punctuation
+    words are found in one passage, or ``LEAST_SHARE`` of a shorter item's; words
+    found in different places of a document don't add up. Case, punctuation
     and white space don't count. An item of fewer than ``WINDOW`` words must be
     found whole and word for word. Null and empty texts match nothing; repeated
     rows of an id count once.
@@ -188,9 +191,13 @@ def contaminated_texts(
     )
     one_to_one = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
     words = lambda ats: F.size(F.array_distinct(F.flatten(F.transform(ats, lambda a: F.sequence(a, a + WINDOW - 1)))))
-    found = occurrence.filter(one_to_one).groupBy("id", "item", "item_words").agg(
+    # A passage with words put in or left out shifts on the way. Stretches of shifts overlap by half, so one holds it whole.
+    stretch = F.floor(F.col("shift") / F.greatest(F.lit(WINDOW), F.ceil(F.col("item_words") * DRIFT)))
+    near = occurrence.filter(one_to_one).withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+    passages = near.groupBy("id", "item", "item_words", "stretch").agg(
         F.least(words(F.array_distinct(F.flatten(F.collect_set("ats")))).cast("long"), "item_words").alias("words_found"),
         F.coalesce(F.max(F.when(~F.col("plain"), F.forall("pairs", lambda p: p["item_slots"] == p["slots"]))), F.lit(True)).alias("verbatim"),
     )
+    found = passages.groupBy("id", "item", "item_words").agg(F.max(F.struct("words_found", "verbatim")).alias("best")).select("*", "best.*")
     enough = F.col("words_found") >= F.least(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * LEAST_SHARE))
     return found.filter(enough).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "words_found", "item_words", "verbatim")

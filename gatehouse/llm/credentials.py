@@ -12,6 +12,7 @@ sensitive one and the literal looks like a credential.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,41 +43,87 @@ SENSITIVE = {
     "api": 0.3, "key": 0.5, "bearer": 0.8, "salt": 0.5,
 }
 THRESHOLD = 0.7
-PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxx|\*\*\*|<.*>|^\$?\{")
+PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxx|\*\*\*|<.*>")
+BRACED = re.compile(r"\$?\{")
+#: Characters kept of both ends of a value: more than any word of a placeholder has, less one.
+_EDGE = 10
 
 _OPERATOR = re.compile(r":=|=>|[:=]")
 #: A type or a name, as it stands between two operators: ``Optional[str]``, ``&'static str``, ``string | undefined``.
 _TYPE = r"[&*]*+(?:'\w++[ \t]++)?+(?:(?:mut|dyn|const)[ \t]++)?+[A-Za-z_$][\w.$]*+(?:::\w++)*+(?>[\[<][^\n=]{0,200}[\]>])?+\??+"
 _BETWEEN = re.compile(rf"""[ \t]*+({_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+)(?:[ \t]++=(?![=>~])|=(?=[ \t]*+["']))""")
 _LITERAL = re.compile(r'''[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;)\]}]+))''')
+_PLUS = re.compile(r"[ \t]*\+")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
+@lru_cache(maxsize=1024)
 def name_score(name: str) -> float:
     """0 to 1: how likely a value of this name is a secret."""
     return min(1.0, sum(SENSITIVE.get(w.lower(), 0.0) for w in set(_WORD.findall(name))))
 
 
-def _looks_secret(value: str, quoted: bool) -> bool:
-    """Eight characters or more of letters with digits, or a long quoted word; no placeholder."""
-    if len(value) < 8 or any(c.isspace() for c in value) or PLACEHOLDER.search(value):
-        return False
-    mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-    return mixed or (quoted and len(value) >= 12)
+@lru_cache(maxsize=1024)
+def _traits(value: str, quoted: bool) -> tuple[frozenset[str], bool, bool]:
+    """The kinds of characters in a literal, ``quoted``, and whether it is a placeholder."""
+    kinds = {"space": str.isspace, "digit": str.isdigit, "letter": str.isalpha, "<": "<".__eq__, ">": ">".__eq__}
+    return frozenset(k for k, test in kinds.items() if any(map(test, value))), quoted, bool(PLACEHOLDER.search(value))
+
+
+class _Value:
+    """A literal, or two values joined, with links to what it is made of.
+
+    It knows of its text only what tells a secret from other text, so a
+    constant built up over thousands of assignments costs no more than its
+    own parts.
+    """
+
+    __slots__ = ("span", "links", "length", "head", "tail", "has", "quoted", "dud", "mark")
+
+    def __init__(self, length: int, head: str, tail: str, has: frozenset[str], quoted: bool, dud: bool, span=None, links=()):
+        self.length, self.head, self.tail, self.has, self.quoted, self.dud = length, head, tail, has, quoted, dud
+        self.span, self.links = span, links
+        #: Score, order and name of the most sensitive name that the value reaches.
+        self.mark: tuple[float, int, str] | None = None
+
+    @classmethod
+    def literal(cls, text: str, start: int, end: int, quoted: bool) -> _Value:
+        value = text[start:end]
+        return cls(len(value), value[:_EDGE], value[-_EDGE:], *_traits(value, quoted), (start, end))
+
+    def __add__(self, other: _Value) -> _Value:
+        head = self.head if self.length >= _EDGE else (self.head + other.head)[:_EDGE]
+        tail = other.tail if other.length >= _EDGE else (self.tail + other.tail)[-_EDGE:]
+        met = bool(PLACEHOLDER.search(self.tail + other.head)) or ("<" in self.has and ">" in other.has)
+        return _Value(
+            self.length + other.length, head, tail, self.has | other.has, self.quoted and other.quoted,
+            self.dud or other.dud or met, links=(self, other),
+        )
+
+    def looks_secret(self) -> bool:
+        """Eight characters or more of letters with digits, or a long quoted word; no placeholder."""
+        if self.length < 8 or "space" in self.has or self.dud or BRACED.match(self.head):
+            return False
+        return {"digit", "letter"} <= self.has or (self.quoted and self.length >= 12)
 
 
 def named_literals(text: str) -> list[tuple[int, int, str, float]]:
     """Start, end, name and score of each literal that reaches a sensitive name."""
-    found: dict[tuple[int, int], tuple[str, float]] = {}
-    constants: dict[str, list[tuple[int, int, bool]]] = {}
+    constants: dict[str, _Value] = {}
+    made: list[_Value] = []
     at = 0
+
+    def literal_value(start: int, end: int, quoted: bool) -> _Value:
+        made.append(_Value.literal(text, start, end, quoted))
+        return made[-1]
+
     while op := _OPERATOR.search(text, at):
         line = max(at, text.rfind("\n", at, op.start()) + 1)
         left = text[line : op.start()].rstrip(" \t\"'])?")
         i = len(left)
         while i and (left[i - 1].isalnum() or left[i - 1] in "_-.$"):
             i -= 1
-        name, at, parts = left[i:], op.end(), []
+        name, at, value = left[i:], op.end(), None
         if not name and op[0] == ":" and text[at : at + 1].isalpha():  # the mark of a symbol, whose name follows
             continue
         names, between = [name] if name else [], []
@@ -86,31 +133,37 @@ def named_literals(text: str) -> list[tuple[int, int, str, float]]:
             at = middle.end()
         while literal := _LITERAL.match(text, at):
             kind = literal.lastindex
-            if kind == 3 and literal[3] in constants:
-                parts += constants[literal[3]]
-            else:
-                parts.append((literal.start(kind), literal.end(kind), kind < 3))
+            part = constants.get(literal[3]) if kind == 3 else None
+            part = part or literal_value(literal.start(kind), literal.end(kind), kind < 3)
+            if value:
+                made.append(value + part)
+            value = made[-1] if value else part
             at = literal.end()
-            if kind == 3 or not (plus := re.compile(r"[ \t]*\+").match(text, at)):
+            if kind == 3 or not (plus := _PLUS.match(text, at)):
                 break
             at = plus.end()
-        if not names or not parts:
+        if not names or not value:
             continue
         # What follows a colon is a type: it may tell of a secret, but holds no value for later.
         typed = names[1] if name and between and op[0] == ":" else None
-        constants |= dict.fromkeys((n for n in names if n != typed), parts)
+        constants |= dict.fromkeys((n for n in names if n != typed), value)
         name, score = max(((n, name_score(n)) for n in names), key=lambda n: n[1])
         if score < THRESHOLD:
             continue
-        values = [parts]
-        if not all(quoted for *_, quoted in parts):  # then a word between the operators can be the value itself
-            values += [[(a, b, False)] for a, b in between]
+        values = [value]
+        if not value.quoted:  # then a word between the operators can be the value itself
+            values += [literal_value(a, b, False) for a, b in between]
         for value in values:
-            if _looks_secret("".join(text[a:b] for a, b, _ in value), all(q for *_, q in value)):
-                for a, b, _ in value:
-                    if score > found.get((a, b), ("", 0.0))[1]:
-                        found[a, b] = (name, score)
-    return [(a, b, name, score) for (a, b), (name, score) in sorted(found.items()) if b > a]
+            if value.looks_secret():
+                value.mark = max(value.mark or (0.0, 0, ""), (score, -op.start(), name))
+    found: dict[tuple[int, int], tuple[float, int, str]] = {}
+    # Parts are made before what they are part of: from the last value back, each passes its mark on once.
+    for value in reversed(made):
+        if value.mark and value.span:
+            found[value.span] = max(value.mark, found.get(value.span, value.mark))
+        for part in value.links if value.mark else ():
+            part.mark = max(value.mark, part.mark or value.mark)
+    return [(a, b, name, score) for (a, b), (score, _, name) in sorted(found.items()) if b > a]
 
 
 def find_secrets(text: str) -> list[dict]:
