@@ -26,14 +26,19 @@ TOXIC = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out toxic documents, judged by a model learned from the labelled ones."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    scored = score_toxicity(docs.withColumn("_text", F.col("text")), learn_toxicity(docs, labels), "_text")
-    return scored.filter(F.col("score") < TOXIC).select(docs.columns)
+    scored = score_toxicity(_carried(docs), learn_toxicity(docs, labels))
+    return scored.filter(F.col("score") < TOXIC).select("document.*")
+
+
+def _carried(docs: DataFrame) -> DataFrame:
+    """The texts, with the whole rows beside them in one column, so that no other name can clash."""
+    return docs.select("text", F.struct("*").alias("document"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a ``_key`` of id and text, as ids can repeat or be null; null ids come last."""
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("hash"))
-    return docs.withColumn("_key", key)
+    """Carried documents with a ``key`` of id and text, as ids can repeat or be null; null ids come last."""
+    key = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("doc"), F.xxhash64("text").alias("hash"))
+    return _carried(docs).withColumn("key", key)
 
 
 def _leave_out(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -44,29 +49,29 @@ def _leave_out(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = Workspace(spark).table("dropped")
-    dropped.select("_key").distinct().write.parquet(path)
-    return _keyed(docs).join(spark.read.parquet(path), "_key", "left_anti").select(docs.columns)
+    dropped.select("key").distinct().write.parquet(path)
+    return _keyed(docs).join(spark.read.parquet(path), "key", "left_anti").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group that shares 80 % of its five-word runs."""
     path = Workspace(spark).table("groups")
-    similar_texts(_keyed(docs), shingle_words=5, percent=80, id_col="_key").write.parquet(path)
+    similar_texts(_keyed(docs), shingle_words=5, percent=80, id_col="key").write.parquet(path)
     groups = spark.read.parquet(path)
-    copies = groups.filter(F.col("component_id") != F.col("_key")).select("_key")
+    copies = groups.filter(F.col("component_id") != F.col("key")).select("key")
     # Rows alike in id and text share a key: all are left out, then one comes back.
     repeated_path = Workspace(spark).table("repeated")
-    first = groups.filter((F.col("component_id") == F.col("_key")) & (F.col("n_shingles") > 0))
-    first.groupBy("_key").count().filter("count > 1").select("_key").write.parquet(repeated_path)
+    first = groups.filter((F.col("component_id") == F.col("key")) & (F.col("n_shingles") > 0))
+    first.groupBy("key").count().filter("count > 1").select("key").write.parquet(repeated_path)
     repeated = spark.read.parquet(repeated_path)
-    one_each = _keyed(docs).join(repeated, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    one_each = _keyed(docs).join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
     return _leave_out(docs, copies.union(repeated)).union(one_each)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return _leave_out(docs, contaminated_texts(_keyed(docs), benchmark, id_col="_key"))
+    return _leave_out(docs, contaminated_texts(_keyed(docs), benchmark, id_col="key"))
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
