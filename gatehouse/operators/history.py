@@ -13,36 +13,23 @@ Two timelines are kept: ``literal`` reproduces the three steps exactly
 ``contiguous`` trims the predecessor of each late row and numbers new rows
 after the student's previous maximum.
 
-The steps are a fold over calls, but only within one student, so the fold
-runs per student, all students in parallel over sorted partitions. Failed
-calls couple students; they are found by a short fixed point whose rounds
-are Spark jobs.
+The steps are a fold over calls, but only within one student, so all students
+are folded in parallel (see ``timeline``). Failed calls couple students; they
+are found by a short fixed point whose rounds are Spark jobs.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections import defaultdict
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from gatehouse.functions.dates import OPEN_END
 from gatehouse.functions.hashing import row_hash
 from gatehouse.operators.keys import assign_keys
+from gatehouse.operators.timeline import CONTIGUOUS, LITERAL, call_steps, fold_calls
 from gatehouse.schemas import STUDENT_HISTORY
 from gatehouse.workspace import checkpointed
 
-# The per-student fold travels to Python workers with its code, so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LITERAL, CONTIGUOUS = "literal", "contiguous"
-
 SNAPSHOT_ELEMENT = StructType(
     [
         StructField("external_ref", StringType()),
@@ -58,13 +45,6 @@ DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TRACKED = ["full_name", "program_code", "section"]
 HISTORY_COLUMNS = [f.name for f in STUDENT_HISTORY.fields]
 
-FOLD_SCHEMA = (
-    "kind string, external_ref string, student_sk long, full_name string, program_code string, "
-    "section string, effective_from date, effective_to date, is_current boolean, version_no int, "
-    "row_hash string, feed_id long, position int"
-)
-FOLD_COLUMNS = [c.split()[0] for c in FOLD_SCHEMA.split(", ")]
-
 
 def _good_date(c):
     return c.isNotNull() & c.rlike(DATE_FORM) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
@@ -105,150 +85,6 @@ def student_hash(df: DataFrame) -> DataFrame:
     )
 
 
-_DAY = dt.timedelta(days=1)
-
-
-def _new_row(s, version, start, end, current):
-    return {
-        "student_sk": None, "full_name": s["full_name"], "program_code": s["program_code"],
-        "section": s["section"], "effective_from": start, "effective_to": end, "is_current": current,
-        "version_no": int(version), "row_hash": s["row_hash"], "feed_id": s["feed_id"], "position": s["position"],
-    }
-
-
-def _apply_call(rows: list[dict], snaps: list[dict], mode: str) -> bool:
-    """Apply one call's snapshots of one student to its rows; False if the call must fail here."""
-    if not rows:
-        if len(snaps) > 1:
-            return False
-        s = snaps[0]
-        rows.append(_new_row(s, 1, s["effective_from"], OPEN_END, True))
-        return True
-    current = next((r for r in rows if r["is_current"]), None)
-    prev_max = max(r["version_no"] for r in rows)
-    changes = []
-    if current is not None:
-        changes = [s for s in snaps if s["row_hash"] != current["row_hash"] and s["effective_from"] >= current["effective_from"]]
-    if len(changes) > 1:
-        return False
-    if changes:
-        c = changes[0]
-        current["effective_to"] = c["effective_from"] - _DAY
-        current["is_current"] = False
-        version = current["version_no"] + 1 if mode == LITERAL else prev_max + 1
-        rows.append(_new_row(c, version, c["effective_from"], OPEN_END, True))
-    if mode == LITERAL:
-        top = max(r["version_no"] for r in rows)
-        starts = {r["effective_from"] for r in rows}
-        late = []
-        for s in snaps:
-            later = [r["effective_from"] for r in rows if r["effective_from"] > s["effective_from"]]
-            if later and s["effective_from"] not in starts:
-                late.append(_new_row(s, top + 1, s["effective_from"], min(later) - _DAY, False))
-        rows.extend(late)
-    else:
-        version = prev_max + (2 if changes else 1)
-        for s in sorted(snaps, key=lambda x: (x["effective_from"], x["position"])):
-            d = s["effective_from"]
-            later = [r["effective_from"] for r in rows if r["effective_from"] > d]
-            if not later or any(r["effective_from"] == d for r in rows):
-                continue
-            before = [r for r in rows if r["effective_from"] < d and r["effective_to"] >= r["effective_from"]]
-            if before:
-                max(before, key=lambda r: r["effective_from"])["effective_to"] = d - _DAY
-            rows.append(_new_row(s, version, d, min(later) - _DAY, False))
-            version += 1
-    return True
-
-
-_ROW_FIELDS = ("student_sk", "full_name", "program_code", "section", "effective_from", "effective_to",
-               "is_current", "version_no", "row_hash", "feed_id", "position")
-
-
-def _fold_student(key: str, records: list[dict], mode: str, out: list[dict]) -> None:
-    """Apply every call of one student in order, appending its rows and failed calls to ``out``."""
-    rows = []
-    by_call: dict[int, list[dict]] = defaultdict(list)
-    for r in records:
-        if r["kind"] == "state":
-            row = {c: r[c] for c in _ROW_FIELDS}
-            row["version_no"] = int(row["version_no"])
-            row["is_current"] = bool(row["is_current"])
-            rows.append(row)
-        else:
-            by_call[int(r["feed_id"])].append(r)
-    for feed_id in sorted(by_call):
-        snaps = sorted(by_call[feed_id], key=lambda x: x["position"])
-        if not _apply_call(rows, snaps, mode):
-            out.append({"kind": "dup", "external_ref": key, "feed_id": feed_id})
-    for r in rows:
-        out.append({"kind": "row", "external_ref": key, **r})
-
-
-def _nullable(v):
-    # Arrow hands missing values to pandas as NaN or NaT; the fold wants None.
-    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
-
-
-def _fold_partition(batches, mode: str):
-    """Fold the students of one partition, which arrive sorted by student."""
-    key, records, out = None, [], []
-    for pdf in batches:
-        for r in pdf.to_dict("records"):
-            r = {k: _nullable(v) for k, v in r.items()}
-            if r["external_ref"] != key:
-                if records:
-                    _fold_student(key, records, mode, out)
-                key, records = r["external_ref"], []
-            records.append(r)
-        if len(out) >= 10000:
-            yield _frame(out)
-            out = []
-    if records:
-        _fold_student(key, records, mode, out)
-    if out:
-        yield _frame(out)
-
-
-_TEXT = ("kind", "external_ref", "full_name", "program_code", "section", "row_hash")
-_DTYPES = {"student_sk": "Int64", "version_no": "Int32", "feed_id": "Int64", "position": "Int32", "is_current": "boolean"}
-
-
-def _frame(out: list[dict]) -> pd.DataFrame:
-    pdf = pd.DataFrame(out, columns=FOLD_COLUMNS)
-    for c, t in _DTYPES.items():
-        pdf[c] = pdf[c].astype(t)
-    for c in _TEXT:
-        # A column of only missing values would otherwise be inferred as float.
-        pdf[c] = pdf[c].astype(object).where(pdf[c].notna(), None)
-    return pdf
-
-
-def _fold(snaps: DataFrame, state: DataFrame, mode: str) -> DataFrame:
-    """Run the fold for every student: history rows plus one ``dup`` row per failing call.
-
-    Rows are hash-partitioned on the student and sorted within partitions, so
-    each Python worker streams through whole students in order; no group is
-    materialised beyond one student's rows.
-    """
-    s = snaps.select(
-        F.lit("snap").alias("kind"), "external_ref", F.lit(None).cast("long").alias("student_sk"), *TRACKED,
-        "effective_from", F.lit(None).cast("date").alias("effective_to"), F.lit(None).cast("boolean").alias("is_current"),
-        F.lit(None).cast("int").alias("version_no"), "row_hash", F.col("feed_id").cast("long"), F.col("position").cast("int"),
-    )
-    h = state.select(
-        F.lit("state").alias("kind"), "external_ref", "student_sk", *TRACKED, "effective_from", "effective_to",
-        "is_current", "version_no", "row_hash", F.lit(None).cast("long").alias("feed_id"),
-        F.lit(None).cast("int").alias("position"),
-    )
-
-    def fold(batches):
-        return _fold_partition(batches, mode)
-
-    both = s.unionByName(h).repartition("external_ref").sortWithinPartitions("external_ref")
-    return both.mapInPandas(fold, FOLD_SCHEMA)
-
-
 def resolve_failed_calls(spark: SparkSession, snaps: DataFrame, state: DataFrame, mode: str):
     """Calls that fail because one student has two new or two changed snapshots in them.
 
@@ -265,11 +101,12 @@ def resolve_failed_calls(spark: SparkSession, snaps: DataFrame, state: DataFrame
     """
     failed = spark.createDataFrame([], "feed_id long")
     refs = snaps.select("feed_id", "external_ref").distinct()
+    steps = call_steps(mode)
     while True:
-        out = checkpointed(_fold(snaps.join(failed, "feed_id", "left_anti"), state, mode))
-        new = out.filter(F.col("kind") == "dup").select("feed_id").distinct().join(failed, "feed_id", "left_anti")
+        out = checkpointed(fold_calls(snaps.join(failed, "feed_id", "left_anti"), state, steps))
+        new = out.select(F.explode("failed").alias("feed_id")).distinct()
         if new.isEmpty():
-            return failed, out.filter(F.col("kind") == "row")
+            return failed, out.select("external_ref", F.inline("rows"))
         touched = refs.join(new, "feed_id").groupBy("external_ref").agg(F.min("feed_id").alias("_failing"))
         reached = refs.join(touched, "external_ref").filter(F.col("feed_id") > F.col("_failing"))
         nxt = reached.agg(F.min("feed_id").alias("c")).first()["c"]

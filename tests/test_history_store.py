@@ -8,6 +8,7 @@ import random
 
 from gatehouse.operators import history
 from gatehouse.operators.history_store import merge_version, read_history
+from gatehouse.operators.timeline import call_steps, fold_calls
 from gatehouse.workspace import Workspace
 from tests.test_history import feed
 
@@ -48,3 +49,12 @@ def test_a_small_call_leaves_other_buckets_alone(spark):
     new = files(root) - before.keys()
     assert {f: os.path.getmtime(f) for f in before} == before and len({os.path.dirname(f) for f in new}) == 1
     assert read_history(spark, root).count() == 401 and read_history(spark, root, before=1).count() == 400
+
+
+def test_the_fold_runs_without_python_workers(spark):
+    """Every step of a merge stays in Spark's own expressions."""
+    snaps = history.student_hash(history.snapshot_rows(history.parse_calls(feed(spark, [[("R1", "Ines Okoro", "X", None, "2026-01-01")]]))))
+    for mode in (history.LITERAL, history.CONTIGUOUS):
+        folded = fold_calls(snaps, history.empty_history(spark), call_steps(mode))
+        plan = folded._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "InPandas" not in plan and "InArrow" not in plan
