@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators import attendance, ingest
+from gatehouse.functions.dates import business_day_calendar, date_dimension
+from gatehouse.operators import attendance, ingest, visits
 from gatehouse.plans.common import SPAN_END, SPAN_START, ImportedFacts, import_all, table
 from gatehouse.schemas import FACT_PUNCH, RUN_LOG_EVENTS
 from gatehouse.workspace import Workspace, checkpointed, read_or_empty
@@ -118,3 +119,21 @@ def close_night(
         ingest.run_import(spark, ingest.with_upload(staged, ready, []), users, facts_path, log_path, moment, executed_by)
     daily = attendance.close_days(read_or_empty(spark, facts_path, FACT_PUNCH), users, night, night)
     attendance.write_daily(daily, ws.table("fact_daily_attendance"))
+
+
+def campus_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every visit to the campus, from an IN to the OUT that follows it."""
+    return visits.visits(import_all(spark, base_dir).facts())
+
+
+def peak_campus_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date, the most visits under way at one moment and when that was first reached."""
+    return visits.peak_occupancy(campus_visits(spark, base_dir))
+
+
+def longest_absence_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per active user, the longest run of working days absent in the academic year, and the one open at its end."""
+    _, path = closed_days(spark, base_dir)
+    calendar = business_day_calendar(date_dimension(spark, SPAN_START, SPAN_END), table(spark, base_dir, "holiday"))
+    working = calendar.filter("is_working").select(F.col("full_date").alias("attendance_date"))
+    return visits.absence_streaks(attendance.read_daily(spark, path), table(spark, base_dir, "dim_user"), working)

@@ -533,3 +533,42 @@ SELECT *, CAST(coalesce(sum(amount) OVER (
          PARTITION BY user_id ORDER BY entry_date NULLS FIRST, entry_type, entry_id NULLS FIRST), 0) AS DECIMAL(28,2)) AS balance_after
 FROM entries
 """
+
+_VISITS = "WITH RECURSIVE" + _IMPORT_CTES + """,
+pairs AS (
+  SELECT *, lead(punch_at) OVER w AS next_at, lead(device_id) OVER w AS next_device, lead(direction) OVER w AS next_direction
+  FROM facts WINDOW w AS (PARTITION BY user_id ORDER BY punch_at, direction, device_id)),
+visits AS (
+  SELECT user_id, punch_at AS in_at, next_at AS out_at, device_id AS in_device, next_device AS out_device,
+         CAST(date_diff('minute', punch_at, next_at) AS INT) AS duration_minutes
+  FROM pairs WHERE direction = 'IN' AND next_direction = 'OUT')
+"""
+
+CAMPUS_VISITS = _VISITS + "SELECT * FROM visits"
+
+# A visit is counted at each moment when another begins, and at each midnight it spans: a peak is at one of these.
+PEAK_OCCUPANCY = _VISITS + """,
+moments AS (
+  SELECT DISTINCT in_at AS moment FROM visits
+  UNION SELECT unnest(generate_series(date_trunc('day', min(in_at)), max(out_at), INTERVAL 1 DAY)) FROM visits),
+moves AS (
+  SELECT in_at AS moment, 1 AS n FROM visits WHERE out_at > in_at UNION ALL
+  SELECT out_at, -1 FROM visits WHERE out_at > in_at UNION ALL SELECT moment, 0 FROM moments),
+levels AS (SELECT DISTINCT moment, sum(n) OVER (ORDER BY moment RANGE UNBOUNDED PRECEDING) AS level FROM moves)
+SELECT CAST(moment AS DATE) AS visit_date, CAST(max(level) AS BIGINT) AS peak_visits, arg_min(moment, (-level, moment)) AS peak_at
+FROM levels WHERE moment IN (SELECT moment FROM moments) GROUP BY 1 HAVING max(level) > 0
+"""
+
+ABSENCE_STREAKS = _DAILY + """,
+working AS (
+  SELECT d, row_number() OVER (ORDER BY d) AS no FROM days
+  WHERE isodow(d) < 6 AND d NOT IN (SELECT holiday_date FROM holiday WHERE holiday_date IS NOT NULL)),
+missed AS (
+  SELECT a.user_id, w.d, w.no, w.no - row_number() OVER (PARTITION BY a.user_id ORDER BY w.no) AS run
+  FROM daily a JOIN working w ON w.d = a.attendance_date JOIN dim_user u ON u.user_id = a.user_id
+  WHERE a.status = 'absent' AND u.is_active AND w.d >= u.joined_on),
+runs AS (SELECT user_id, run, count(*) AS n, min(d) AS a, max(d) AS b, max(no) AS last_no FROM missed GROUP BY user_id, run)
+SELECT user_id, CAST(max(n) AS INT) AS streak_days, arg_min(a, (-n, run)) AS first_day, arg_min(b, (-n, run)) AS last_day,
+       CAST(max(CASE WHEN last_no = (SELECT max(no) FROM working) THEN n ELSE 0 END) AS INT) AS current_streak_days
+FROM runs GROUP BY user_id
+"""
