@@ -40,6 +40,28 @@ def find_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, limit: i
     return orphans.orderBy(F.col("row_count").desc(), F.col("orphan_value").asc_nulls_first()).limit(limit)
 
 
+def reference_summary(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """One row on how well ``fk`` refers to ``pk``, also for an empty child.
+
+    ``checked_rows`` have a value; ``orphan_rows`` match no parent exactly and
+    hold ``orphan_values`` distinct values; ``orphan_rows_caseless`` match none
+    either when text compares without case and trailing spaces. Rows are
+    counted per value before the joins.
+    """
+    is_text = dict(child.dtypes)[fk] == "string"
+    folded = lambda c: F.rtrim(F.lower(c)) if is_text else c
+    values = child.filter(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    exact = parent.select(F.col(pk).alias("value")).distinct().withColumn("_exact", F.lit(True))
+    near = parent.select(folded(F.col(pk)).alias("_key")).distinct().withColumn("_near", F.lit(True))
+    found = values.join(exact, "value", "left").withColumn("_key", folded(F.col("value"))).join(near, "_key", "left")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+    orphan = F.col("_exact").isNull()
+    return found.agg(
+        total(F.lit(True)).alias("checked_rows"), total(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_values"),
+        total(F.col("_near").isNull()).alias("orphan_rows_caseless"),
+    )
+
+
 @dataclass
 class Rules:
     """Declared rules of a table, checked by :func:`check_constraints`.

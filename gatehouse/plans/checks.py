@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators.quality import Rules, check_constraints, find_duplicates, find_orphans
+from gatehouse.operators.quality import Rules, check_constraints, find_duplicates, find_orphans, reference_summary
 from gatehouse.plans.common import table
+from gatehouse.plans.history import parse_snapshot_feed
+
+#: Every reference between the tables: child and its column, parent and its key.
+REFERENCES = [
+    ("dim_user", "program_id", "dim_program", "program_id"),
+    ("fact_invoice", "user_id", "dim_user", "user_id"),
+    ("fact_payment", "invoice_id", "fact_invoice", "invoice_id"),
+    ("punch_raw", "user_external_ref", "dim_user", "external_ref"),
+    ("snapshot_feed", "external_ref", "dim_user", "external_ref"),
+    ("snapshot_feed", "program_code", "dim_program", "program_code"),
+]
 
 
 def duplicate_user_emails(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,3 +104,13 @@ def check_staged_punch_constraints(spark: SparkSession, base_dir: str) -> DataFr
         primary_key=["stg_id"],
     )
     return check_constraints(table(spark, base_dir, "punch_raw"), rules)
+
+
+def check_referential_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and values without a parent for every reference between the tables, exactly and ignoring spelling."""
+    children = lambda name: parse_snapshot_feed(spark, base_dir) if name == "snapshot_feed" else table(spark, base_dir, name)
+    rows = [
+        reference_summary(children(child), fk, table(spark, base_dir, parent), pk).select(F.lit(f"{child}.{fk}").alias("reference"), "*")
+        for child, fk, parent, pk in REFERENCES
+    ]
+    return reduce(DataFrame.union, rows)

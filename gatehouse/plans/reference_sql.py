@@ -572,3 +572,24 @@ SELECT user_id, CAST(max(n) AS INT) AS streak_days, arg_min(a, (-n, run)) AS fir
        CAST(max(CASE WHEN last_no = (SELECT max(no) FROM working) THEN n ELSE 0 END) AS INT) AS current_streak_days
 FROM runs GROUP BY user_id
 """
+
+
+def _reference(name: str, child: str, fk: str, parent: str, pk: str, text: bool) -> str:
+    near = f"rtrim(lower(c.{fk}), ' ') IN (SELECT rtrim(lower({pk}), ' ') FROM {parent})" if text else "exact"
+    return f"""
+SELECT '{name}' AS reference, count(*) AS checked_rows, count(*) FILTER (NOT exact) AS orphan_rows,
+       count(DISTINCT v) FILTER (NOT exact) AS orphan_values, count(*) FILTER (NOT near) AS orphan_rows_caseless
+FROM (SELECT v, exact, {near} AS near
+      FROM (SELECT *, {fk} AS v, {fk} IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL) AS exact FROM {child}) c
+      WHERE v IS NOT NULL)
+"""
+
+
+REFERENCE_SUMMARY = "WITH" + _SNAPSHOT_ELEMENTS + "UNION ALL".join([
+    _reference("dim_user.program_id", "dim_user", "program_id", "dim_program", "program_id", False),
+    _reference("fact_invoice.user_id", "fact_invoice", "user_id", "dim_user", "user_id", False),
+    _reference("fact_payment.invoice_id", "fact_payment", "invoice_id", "fact_invoice", "invoice_id", False),
+    _reference("punch_raw.user_external_ref", "punch_raw", "user_external_ref", "dim_user", "external_ref", True),
+    _reference("snapshot_feed.external_ref", "snaps", "external_ref", "dim_user", "external_ref", True),
+    _reference("snapshot_feed.program_code", "snaps", "program_code", "dim_program", "program_code", True),
+])
