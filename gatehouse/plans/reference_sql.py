@@ -593,3 +593,21 @@ REFERENCE_SUMMARY = "WITH" + _SNAPSHOT_ELEMENTS + "UNION ALL".join([
     _reference("snapshot_feed.external_ref", "snaps", "external_ref", "dim_user", "external_ref", True),
     _reference("snapshot_feed.program_code", "snaps", "program_code", "dim_program", "program_code", True),
 ])
+
+RECOVERED_PUNCHES = "WITH RECURSIVE" + _IMPORT_CTES + """,
+near AS (
+  SELECT rtrim(lower(external_ref), ' ') AS card, min(user_id) AS user_id FROM dim_user
+  WHERE external_ref IS NOT NULL GROUP BY 1 HAVING count(*) = 1),
+valid AS (
+  SELECT p.* REPLACE (upper(trim(p.direction)) AS direction) FROM punch_raw p SEMI JOIN todo USING (batch_id)
+  WHERE upper(trim(p.direction)) IN ('IN', 'OUT')),
+known AS (
+  SELECT u.user_id, v.*, TRUE AS exact FROM valid v JOIN dim_user u ON u.external_ref = v.user_external_ref
+  UNION ALL
+  SELECT n.user_id, v.*, FALSE FROM valid v JOIN near n ON n.card = rtrim(lower(v.user_external_ref), ' ')
+  WHERE NOT EXISTS (SELECT 1 FROM dim_user u WHERE u.external_ref = v.user_external_ref))
+SELECT user_id, punch_at, device_id, direction, arg_min(batch_id, stg_id) AS batch_id,
+       CASE WHEN bool_or(exact) THEN 'failed_upload' ELSE 'card_spelling' END AS cause
+FROM known k ANTI JOIN facts USING (user_id, punch_at, device_id, direction)
+GROUP BY user_id, punch_at, device_id, direction
+"""

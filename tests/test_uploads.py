@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from gatehouse.operators import ingest, payments
+from gatehouse.operators import ingest, payments, recovery
 from gatehouse.schemas import FACT_INVOICE, PUNCH_RAW, REJECTED_PAYMENT, REJECTED_PUNCH, RUN_LOG_EVENTS, STAGED_PAYMENT, STORED_PAYMENT
 from gatehouse.workspace import Workspace
 
@@ -102,3 +102,20 @@ def test_payments_are_stored_once_and_bad_ones_kept_aside(spark, stop_first):
     assert sorted((r.payment_id, r.reason) for r in kept) == [
         (2, "unknown_invoice"), (3, "bad_amount"), (4, "unknown_invoice"), (6, "bad_amount"),
     ]
+
+
+def test_a_second_recovery_adds_nothing(spark):
+    """B1 fails on a repeated event; stu002 is mistyped; TWIN fits two users but for case, so it stays out."""
+    ws = Workspace(spark)
+    users = spark.createDataFrame([(1, "STU001"), (2, "STU002"), (3, "Twin"), (4, "twin ")], "user_id long, external_ref string")
+    staged = punches(spark, [
+        (1, "B1", "STU001", 0, "IN", 1), (2, "B1", "STU001", 0, "IN", 1), (3, "B2", "stu002 ", 1, "in", 1), (4, "B2", "TWIN", 1, "IN", 1),
+        (5, "B2", "STU002", 2, "IN", 1), (6, "B2", "STU009", 2, "IN", 1), (7, "B2", "stu002", 3, "X", 1),
+    ])
+    ingest.run_import(spark, staged, users, ws.table("facts"), ws.table("log"), NOW)
+    recover = lambda hour: sorted((r.user_id, r.batch_id, r.cause) for r in recovery.recover_punches(
+        spark, staged, users, ws.table("facts"), ws.table("log"), NOW + dt.timedelta(hours=hour)).collect())
+    assert recover(1) == [(1, "B1", "failed_upload"), (2, "B2", "card_spelling")] and recover(2) == []
+    assert [o[1:] for o in outcomes(spark, ws.table("log"))][2:] == [
+        ("RECOVERY-20260512030000", "COMPLETED", 2), ("RECOVERY-20260512040000", "COMPLETED", 0),
+    ]
