@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,6 +105,13 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows of keys that more than one set has, each with its key's smallest set as ``leader``."""
+    same = Window.partitionBy(*keys)
+    led = rows.select("*", F.min("print").over(same).alias("leader"), F.max("print").over(same).alias("last"))
+    return led.filter("leader < last").drop("last")
+
+
 def similar_texts(
     docs: DataFrame, shingle_words: int, percent: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -158,27 +165,24 @@ def similar_texts(
                 ["shingle", "print", "n"],
             )
 
-    heads = texts.select("text").mapInArrow(prefix, "shingle long, print long, n long").repartition("shingle")
-    # Counting n keeps both uses of heads alike, so that they share one exchange.
-    met = heads.groupBy("shingle").agg(F.min("print").alias("a"), F.max("print").alias("b"), F.count("n").alias("c"))
-    met = met.filter("a < b AND c > 1")
     # Linked sets differ in size by less than the threshold's factor: they lie in the same class of sizes or in neighbours.
     size_class = F.floor(F.log("n") / (1e-6 - np.log(percent / 100))).cast("int")
-    met_heads = heads.join(met.select("shingle"), "shingle").select(
-        "shingle", "print", "n", F.explode(F.array(size_class, size_class + 1)).alias("sizes")
-    )
-    met_heads.write.parquet(work.table("heads"))
-    met_heads = spark.read.parquet(work.table("heads"))
 
     def meetings(heads: DataFrame) -> DataFrame:
-        leaders = heads.groupBy("shingle", "sizes").agg(F.min("print").alias("leader"), F.max("print").alias("b"))
-        return heads.join(leaders.filter("leader < b"), ["shingle", "sizes"]).select("shingle", "print", "n", "leader")
+        """Rows whose shingle another set of about their size has too, with the smallest such set; needs no exchange."""
+        rows = heads.select("*", F.explode(F.array(size_class, size_class + 1)).alias("sizes"))
+        return _shared(rows, "shingle", "sizes")
+
+    heads = texts.select("text").mapInArrow(prefix, "shingle long, print long, n long").repartition("shingle")
+    heads = _shared(heads, "shingle").select("shingle", "print", "n")
+    meetings(heads).select("shingle", "print", "n").distinct().write.parquet(work.table("heads"))
+    met = spark.read.parquet(work.table("heads"))
 
     # A partner may be smaller by the threshold's factor, and then guarantees fewer matches.
     least = F.ceil(F.col("n") * percent / 100)
     least_matches = F.least(F.ceil(least * percent / 100), least - F.ceil(least * percent / 100) + 1)
-    matched = meetings(met_heads).groupBy("print", "n").agg(F.count_distinct("shingle").alias("met")).filter(F.col("met") >= least_matches)
-    near = meetings(met_heads.join(matched.select("print"), "print")).select("print", "leader").distinct()
+    matched = met.groupBy("print", "n").agg(F.count("*").alias("met")).filter(F.col("met") >= least_matches)
+    near = meetings(met.join(matched.select("print"), "print").repartition("shingle")).select("print", "leader").distinct()
     groups = components(near, "print", "leader")
 
     candidates = profiles.groupBy("print").agg(F.min("id").alias("id"), F.max("n").alias("n")).join(
