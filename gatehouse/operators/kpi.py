@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.numeric import percent
@@ -148,15 +148,40 @@ def monthly_collection_rate(invoices: DataFrame, months: DataFrame) -> DataFrame
     ).withColumn("collection_pct", _collection_pct())
 
 
-def aging_buckets(invoices: DataFrame, as_of) -> DataFrame:
-    """Open invoices by days past due as of ``as_of``; empty buckets are absent."""
-    days = F.datediff(F.lit(as_of), F.col("due_date"))
-    bucket = (
+def _aging_bucket(as_of: Column) -> Column:
+    days = F.datediff(as_of, F.col("due_date"))
+    return (
         F.when(days <= 30, F.lit(AGING_BUCKETS[0]))
         .when(days <= 60, F.lit(AGING_BUCKETS[1]))
         .when(days <= 90, F.lit(AGING_BUCKETS[2]))
         .otherwise(F.lit(AGING_BUCKETS[3]))
     )
+
+
+def receivables_at(invoices: DataFrame, payments: DataFrame, dates: list[dt.date], date_col: str = "month_end") -> DataFrame:
+    """Aging buckets as they stood at the end of each of a few ``dates``.
+
+    Invoices keep only today's balance, so the payments made after a date are
+    added back. They are summed per invoice for all dates at once before the
+    join. Buckets without an open invoice are absent.
+    """
+    later = [F.sum(F.when(F.col("paid_at") >= F.lit(d + dt.timedelta(days=1)), F.col("amount"))) for d in dates]
+    paid = payments.groupBy("invoice_id").agg(F.array(*later).alias("_paid_later"))
+    moments = F.array(*[
+        F.struct(F.lit(d).alias("date"), F.coalesce(F.get("_paid_later", F.lit(i)), F.lit(0)).alias("paid_later"))
+        for i, d in enumerate(dates)
+    ])
+    rows = invoices.select("invoice_id", "invoice_date", "due_date", "balance").join(paid, "invoice_id", "left")
+    rows = rows.withColumn("_at", F.explode(moments)).withColumn("_owed", F.col("balance") + F.col("_at.paid_later"))
+    still_open = rows.filter((F.col("invoice_date") <= F.col("_at.date")) & (F.col("_owed") > 0))
+    return still_open.groupBy(F.col("_at.date").alias(date_col), _aging_bucket(F.col("_at.date")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("invoice_count"), F.sum("_owed").cast(MONEY_SUM).alias("outstanding")
+    )
+
+
+def aging_buckets(invoices: DataFrame, as_of) -> DataFrame:
+    """Open invoices by days past due as of ``as_of``; empty buckets are absent."""
+    bucket = _aging_bucket(F.lit(as_of))
     agg = invoices.filter(F.col("balance") > 0).groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("invoice_count"), F.sum("balance").cast(MONEY_SUM).alias("outstanding")
     )

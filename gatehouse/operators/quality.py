@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,19 +80,63 @@ class Rules:
     foreign_keys: dict[str, tuple[DataFrame, str]] = field(default_factory=dict)
 
 
+def _row_rules(rules: Rules) -> list[tuple[str, Column]]:
+    """Name and breach condition of each rule that a row can be judged by alone."""
+    return [
+        *((f"not_null:{c}", F.col(c).isNull()) for c in rules.not_null),
+        *((f"max_length:{c}", F.length(F.col(c)) > n) for c, n in rules.max_length.items()),
+        *((f"check:{name}", ~cond) for name, cond in rules.checks.items()),
+    ]
+
+
+def with_broken_rules(df: DataFrame, rules: Rules, out: str = "broken_rules") -> DataFrame:
+    """Add the names of all rules each row breaks, ascending; an empty array for a row that keeps them all.
+
+    The names are those of :func:`check_constraints`. All rows that share a
+    repeated key break its rule. Only repeated keys and distinct parent keys
+    are joined, so the rows never multiply.
+    """
+    broken = _row_rules(rules)
+    unique = [("unique:" + ",".join(cols), cols) for cols in rules.unique]
+    if rules.primary_key:
+        name = "primary_key:" + ",".join(rules.primary_key)
+        broken += [(name, F.col(c).isNull()) for c in rules.primary_key]
+        unique.append((name, rules.primary_key))
+    judged = df
+    for i, (name, cols) in enumerate(unique):
+        renamed = [F.col(c).alias(f"_key{i}_{k}") for k, c in enumerate(cols)]
+        repeated = df.groupBy(*renamed).agg(F.count(F.lit(1)).alias(f"_rows{i}")).filter(F.col(f"_rows{i}") > 1)
+        judged = judged.join(repeated, [F.col(c) == F.col(f"_key{i}_{k}") for k, c in enumerate(cols)], "left")
+        broken.append((name, F.col(f"_rows{i}").isNotNull()))
+    for i, (c, (parent, key)) in enumerate(rules.foreign_keys.items()):
+        keys = parent.select(F.col(key).alias(f"_parent{i}")).distinct()
+        judged = judged.join(keys, F.col(c) == F.col(f"_parent{i}"), "left")
+        broken.append((f"foreign_key:{c}", F.col(c).isNotNull() & F.col(f"_parent{i}").isNull()))
+    names = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in broken]))
+    return judged.select(*(F.col(c) for c in df.columns), F.sort_array(F.array_distinct(names)).alias(out))
+
+
+def load_checked(df: DataFrame, rules: Rules, accepted_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows that keep every rule to one new table and the others, whole with ``broken_rules``, to another.
+
+    Returns both tables as stored. Neither path may exist yet: a load that was
+    stopped runs again into a new folder.
+    """
+    spark = df.sparkSession
+    judged = with_broken_rules(df, rules).persist(StorageLevel.DISK_ONLY)
+    judged.filter(F.size("broken_rules") > 0).write.parquet(quarantine_path)
+    judged.filter(F.size("broken_rules") == 0).drop("broken_rules").write.parquet(accepted_path)
+    judged.unpersist()
+    return spark.read.schema(df.schema).parquet(accepted_path), spark.read.schema(judged.schema).parquet(quarantine_path)
+
+
 def check_constraints(df: DataFrame, rules: Rules) -> DataFrame:
     """One row per rule, always present: ``rule`` and ``violations``.
 
     Row rules are counted in one aggregation; keys are checked by grouping,
     and references by an anti join of the distinct child values.
     """
-    row_rules: list[tuple[str, Column]] = []
-    for c in rules.not_null:
-        row_rules.append((f"not_null:{c}", F.col(c).isNull()))
-    for c, n in rules.max_length.items():
-        row_rules.append((f"max_length:{c}", F.length(F.col(c)) > n))
-    for name, cond in rules.checks.items():
-        row_rules.append((f"check:{name}", ~cond))
+    row_rules = _row_rules(rules)
     parts: list[DataFrame] = []
     if row_rules:
         aggs = [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, (_, cond) in enumerate(row_rules)]

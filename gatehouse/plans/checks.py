@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators.quality import Rules, check_constraints, find_duplicates, find_orphans, reference_summary
+from gatehouse.operators.quality import Rules, check_constraints, find_duplicates, find_orphans, load_checked, reference_summary
 from gatehouse.plans.common import table
 from gatehouse.plans.history import parse_snapshot_feed
+from gatehouse.workspace import Workspace
 
 #: Every reference between the tables: child and its column, parent and its key.
 REFERENCES = [
@@ -58,42 +59,51 @@ def orphan_staged_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_orphans(table(spark, base_dir, "punch_raw"), "user_external_ref", table(spark, base_dir, "dim_user"), "external_ref")
 
 
-def check_user_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule breaches of the user table."""
-    rules = Rules(
+def _user_rules(programs: DataFrame) -> Rules:
+    return Rules(
         not_null=["user_id", "external_ref", "full_name", "role", "joined_on", "is_active", "created_at", "updated_at"],
         max_length={"external_ref": 64, "full_name": 200, "role": 20, "email": 200, "phone": 20},
         primary_key=["user_id"],
         unique=[["external_ref"]],
-        foreign_keys={"program_id": (table(spark, base_dir, "dim_program"), "program_id")},
+        foreign_keys={"program_id": (programs, "program_id")},
     )
-    return check_constraints(table(spark, base_dir, "dim_user"), rules)
 
 
-def check_invoice_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule breaches of the invoice table."""
-    rules = Rules(
+def check_user_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule breaches of the user table."""
+    return check_constraints(table(spark, base_dir, "dim_user"), _user_rules(table(spark, base_dir, "dim_program")))
+
+
+def _invoice_rules(users: DataFrame) -> Rules:
+    return Rules(
         not_null=["invoice_id", "user_id", "invoice_no", "invoice_date", "due_date", "amount", "balance", "status",
                   "created_at", "updated_at"],
         max_length={"invoice_no": 40, "status": 20},
         checks={"amount_non_negative": F.col("amount") >= 0},
         primary_key=["invoice_id"],
         unique=[["invoice_no"]],
-        foreign_keys={"user_id": (table(spark, base_dir, "dim_user"), "user_id")},
+        foreign_keys={"user_id": (users, "user_id")},
     )
-    return check_constraints(table(spark, base_dir, "fact_invoice"), rules)
 
 
-def check_payment_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule breaches of the payment table."""
-    rules = Rules(
+def check_invoice_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule breaches of the invoice table."""
+    return check_constraints(table(spark, base_dir, "fact_invoice"), _invoice_rules(table(spark, base_dir, "dim_user")))
+
+
+def _payment_rules(invoices: DataFrame) -> Rules:
+    return Rules(
         not_null=["payment_id", "invoice_id", "paid_at", "amount", "method", "created_at"],
         max_length={"method": 20, "reference_no": 80},
         checks={"amount_positive": F.col("amount") > 0},
         primary_key=["payment_id"],
-        foreign_keys={"invoice_id": (table(spark, base_dir, "fact_invoice"), "invoice_id")},
+        foreign_keys={"invoice_id": (invoices, "invoice_id")},
     )
-    return check_constraints(table(spark, base_dir, "fact_payment"), rules)
+
+
+def check_payment_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule breaches of the payment table."""
+    return check_constraints(table(spark, base_dir, "fact_payment"), _payment_rules(table(spark, base_dir, "fact_invoice")))
 
 
 def check_staged_punch_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,3 +124,20 @@ def check_referential_integrity(spark: SparkSession, base_dir: str) -> DataFrame
         for child, fk, parent, pk in REFERENCES
     ]
     return reduce(DataFrame.union, rows)
+
+
+def load_checked_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store users, invoices and payments that keep every rule; list the rejected rows with all rules they break.
+
+    A reference counts only if the row it names was accepted: a rejected user
+    takes their invoices along, and a rejected invoice its payments.
+    """
+    ws = Workspace(spark)
+    parents, rejected = table(spark, base_dir, "dim_program"), []
+    for name, key, rules in [
+        ("dim_user", "user_id", _user_rules), ("fact_invoice", "invoice_id", _invoice_rules), ("fact_payment", "payment_id", _payment_rules)
+    ]:
+        rows = table(spark, base_dir, name)
+        parents, kept_aside = load_checked(rows, rules(parents), ws.table(name), ws.table(f"{name}_quarantine"))
+        rejected.append(kept_aside.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "broken_rules"))
+    return reduce(DataFrame.union, rejected)

@@ -611,3 +611,75 @@ SELECT user_id, punch_at, device_id, direction, arg_min(batch_id, stg_id) AS bat
 FROM known k ANTI JOIN facts USING (user_id, punch_at, device_id, direction)
 GROUP BY user_id, punch_at, device_id, direction
 """
+
+
+def _judged(tbl: str, not_null, lengths, checks, pk, unique, fks) -> str:
+    """The rows of a table with the sorted names of the rules they break."""
+    repeated = lambda c: f"{c} IN (SELECT {c} FROM {tbl} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+    rules = [(f"not_null:{c}", f"{c} IS NULL") for c in not_null]
+    rules += [(f"max_length:{c}", f"length({c}) > {n}") for c, n in lengths]
+    rules += [(f"check:{name}", f"NOT ({cond})") for name, cond in checks]
+    rules += [(f"primary_key:{pk}", f"{pk} IS NULL OR {repeated(pk)}")]
+    rules += [(f"unique:{c}", repeated(c)) for c in unique]
+    rules += [(f"foreign_key:{c}", f"{c} IS NOT NULL AND {c} NOT IN (SELECT {k} FROM {p} WHERE {k} IS NOT NULL)") for c, p, k in fks]
+    names = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in rules)
+    return f"SELECT *, list_sort(list_filter([{names}], lambda x: x IS NOT NULL)) AS broken_rules FROM {tbl}"
+
+
+REJECTED_BY_RULES = f"""
+WITH users AS MATERIALIZED ({_judged(
+    "dim_user",
+    ["user_id", "external_ref", "full_name", "role", "joined_on", "is_active", "created_at", "updated_at"],
+    [("external_ref", 64), ("full_name", 200), ("role", 20), ("email", 200), ("phone", 20)],
+    [], "user_id", ["external_ref"], [("program_id", "dim_program", "program_id")],
+)}),
+good_users AS (SELECT user_id FROM users WHERE len(broken_rules) = 0),
+invoices AS MATERIALIZED ({_judged(
+    "fact_invoice",
+    ["invoice_id", "user_id", "invoice_no", "invoice_date", "due_date", "amount", "balance", "status", "created_at", "updated_at"],
+    [("invoice_no", 40), ("status", 20)],
+    [("amount_non_negative", "coalesce(amount >= 0, true)")], "invoice_id", ["invoice_no"], [("user_id", "good_users", "user_id")],
+)}),
+good_invoices AS (SELECT invoice_id FROM invoices WHERE len(broken_rules) = 0),
+payments AS ({_judged(
+    "fact_payment",
+    ["payment_id", "invoice_id", "paid_at", "amount", "method", "created_at"],
+    [("method", 20), ("reference_no", 80)],
+    [("amount_positive", "coalesce(amount > 0, true)")], "payment_id", [], [("invoice_id", "good_invoices", "invoice_id")],
+)})
+SELECT 'dim_user' AS table_name, user_id AS row_id, broken_rules FROM users WHERE len(broken_rules) > 0
+UNION ALL SELECT 'fact_invoice', invoice_id, broken_rules FROM invoices WHERE len(broken_rules) > 0
+UNION ALL SELECT 'fact_payment', payment_id, broken_rules FROM payments WHERE len(broken_rules) > 0
+"""
+
+RECEIVABLES_AT_MONTH_ENDS = """
+WITH ends AS (
+  SELECT last_day(CAST(m AS DATE)) AS month_end
+  FROM generate_series(TIMESTAMP '2025-08-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH) t(m)),
+later AS (
+  SELECT month_end, invoice_id, sum(amount) AS paid FROM fact_payment JOIN ends ON paid_at >= month_end + INTERVAL 1 DAY
+  GROUP BY month_end, invoice_id),
+owed AS (
+  SELECT e.month_end, date_diff('day', i.due_date, e.month_end) AS days, i.balance + coalesce(l.paid, 0) AS balance
+  FROM fact_invoice i JOIN ends e ON i.invoice_date <= e.month_end
+  LEFT JOIN later l ON l.month_end = e.month_end AND l.invoice_id = i.invoice_id)
+SELECT month_end, CASE WHEN days <= 30 THEN '0-30' WHEN days <= 60 THEN '31-60' WHEN days <= 90 THEN '61-90' ELSE '90+' END AS bucket,
+       count(*) AS invoice_count, CAST(sum(balance) AS DECIMAL(28,2)) AS outstanding
+FROM owed WHERE balance > 0 GROUP BY ALL
+"""
+
+OVERDUE_WORKLIST = """
+WITH working AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) t(d)
+  WHERE isodow(d) <= 5 AND CAST(d AS DATE) NOT IN (SELECT holiday_date FROM holiday WHERE holiday_date IS NOT NULL)),
+due AS (
+  SELECT due_date, count(day) AS days
+  FROM (SELECT DISTINCT due_date FROM fact_invoice) LEFT JOIN working ON day > due_date AND day <= DATE '2026-07-31' GROUP BY due_date),
+users AS (SELECT user_id, min(joined_on) AS joined_on FROM dim_user GROUP BY user_id)
+SELECT i.invoice_id, i.user_id, i.due_date, i.balance, CAST(d.days AS INTEGER) AS business_days_overdue,
+       CAST(year(DATE '2026-07-31') - year(joined_on)
+            - CASE WHEN joined_on + to_years(CAST(year(DATE '2026-07-31') - year(joined_on) AS INTEGER)) > DATE '2026-07-31'
+                   THEN 1 ELSE 0 END AS INTEGER) AS tenure_years
+FROM fact_invoice i JOIN due d ON d.due_date = i.due_date LEFT JOIN users u ON u.user_id = i.user_id
+WHERE i.balance > 0 AND i.due_date < DATE '2026-07-31'
+"""

@@ -35,6 +35,21 @@ def test_constraint_rules(spark):
                    "unique:code": 2, "foreign_key:amt": 1}
 
 
+def test_checked_load_names_every_broken_rule_and_keeps_all_rows(spark, tmp_path):
+    rows = [(1, "ab", 5), (1, "abc", -1), (None, None, None), (2, "ab", 3), (4, "x", 5)]
+    df = spark.createDataFrame(rows, "id long, code string, amt int")
+    parent = spark.createDataFrame([(5,), (5,), (3,)], "v int")
+    rules = quality.Rules(not_null=["id"], max_length={"code": 2}, checks={"amt_non_negative": F.col("amt") >= 0},
+                          primary_key=["id"], unique=[["code"]], foreign_keys={"amt": (parent, "v")})
+    accepted, rejected = quality.load_checked(df, rules, str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert [tuple(r) for r in accepted.collect()] == [(4, "x", 5)]
+    assert sorted((r.id or 0, r.code or "", r.broken_rules) for r in rejected.collect()) == [
+        (0, "", ["not_null:id", "primary_key:id"]), (1, "ab", ["primary_key:id", "unique:code"]),
+        (1, "abc", ["check:amt_non_negative", "foreign_key:amt", "max_length:code", "primary_key:id"]), (2, "ab", ["unique:code"]),
+    ]
+    assert all(r.violations == 0 for r in quality.check_constraints(accepted, rules).collect())
+
+
 def invoices(spark, rows):
     return spark.createDataFrame(
         [(i, 1, d, due, Decimal(a), Decimal(b)) for i, (d, due, a, b) in enumerate(rows, start=1)],
