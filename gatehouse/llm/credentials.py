@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatehouse.llm.memory import release_memory
+
 ASSIGNED = re.compile(
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -190,7 +192,9 @@ def find_secrets(text: str) -> list[dict]:
 @F.arrow_udf(FINDINGS)
 def secret_findings(texts: pa.Array) -> pa.Array:
     """Findings of each text, by start and kind; none for a null text. Places are in code points."""
-    return pa.array([find_secrets(t or "") for t in texts.to_pylist()], pa.list_(_FINDING))
+    found = pa.array([find_secrets(t or "") for t in texts.to_pylist()], pa.list_(_FINDING))
+    release_memory()
+    return found
 
 
 def span_list(findings: Column) -> Column:
@@ -210,7 +214,10 @@ def _masked(texts: pa.Array, findings: pa.Array) -> pa.Array:
                     at = f["end"]
             text = "".join([*pieces, text[at:]])
         out.append(text)
-    return pa.array(out, pa.string())
+    masked = pa.array(out, pa.string())
+    out.clear()
+    release_memory()
+    return masked
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.llm.memory import release_memory
 from gatehouse.llm.tokens import WordEncoder
 from gatehouse.llm.words import text_groups
 
@@ -142,6 +143,9 @@ def pack_texts(
                     if tokens >= SHARD_TOKENS:
                         yield from flush(last=False)
         yield from flush(last=True)
+        encoder = batch = texts = ids = None
+        held.clear()
+        release_memory()
 
     schema = f"`{id_col}` {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(pack, schema)

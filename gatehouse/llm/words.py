@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from gatehouse.llm.memory import release_memory
+
 #: Longest stretch of text hashed at once; longer words are hashed by themselves.
 SPAN = 1 << 19
 _WHITE = np.zeros(256, bool)
@@ -90,6 +92,7 @@ def text_groups(texts: list[bytes | None], limit: int = 1 << 20) -> Iterator[tup
             start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+    release_memory()
 
 
 def shingle_sets(texts: list[bytes | None], width: int) -> Iterator[np.ndarray]:
