@@ -166,3 +166,22 @@ def test_failed_calls_do_not_reach_later_valid_ones(spark, mode):
     rows, outcomes, _ = merge(spark, calls, mode)
     assert [outcomes[i][0] for i in (1, 2, 3, 4)] == ["applied", "failed", "failed", "applied"]
     assert "z2" in {r[0] for r in rows} and "z1" not in {r[0] for r in rows}
+
+
+@pytest.mark.parametrize("mode", [history.LITERAL, history.CONTIGUOUS])
+def test_rounds_do_not_grow_with_the_number_of_failed_calls(spark, mode, monkeypatch):
+    """In each of 12 unrelated groups a call fails and saves the one after it from failing. Made up for the test."""
+    folds, fold = [], history.fold_calls
+    monkeypatch.setattr(history, "fold_calls", lambda *args: folds.append(1) or fold(*args))
+    calls = []
+    for g in range(12):
+        row = lambda key, section, date: (f"{key}{g}", "Name", "P1", section, date)
+        calls += [
+            [row("K", "a", "2026-01-01"), row("Z", "z0", "2026-01-01")],
+            [row("K", "b", "2026-02-01"), row("K", "c", "2026-02-02"), row("Z", "z1", "2026-02-01")],
+            [row("Z", "z0", "2026-03-01"), row("Z", "z2", "2026-03-02")],
+        ]
+    _, outcomes, hist = merge(spark, calls, mode)
+    assert [outcomes[i][0] for i in range(1, 37)] == ["applied", "failed", "applied"] * 12
+    assert hist.count() == 48
+    assert len(folds) <= 4
