@@ -76,3 +76,14 @@ def test_packed_pieces_hold_every_id_once_without_padding(spark):
         assert np.frombuffer(b"".join(bytes(p.ids) for p in sorted(pieces[i], key=lambda p: p.start)), np.uint32).tolist() == want
     assert all(n & (n - 1) == 0 and n <= 256 for n in sequences.values())
     assert pack_texts(df.limit(0), path, end_id=2).count() == 0
+
+
+def test_shards_hold_whole_documents(spark, tmp_path, monkeypatch):
+    from gatehouse.llm import queries
+
+    spark.createDataFrame([(1, "web", "one text"), (2, "web", None)], "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = []
+    monkeypatch.setattr(queries, "shard_by_size", lambda *a, **b: placed.append(shard_by_size(*a, **b)) or placed[-1])
+    rows = {r.doc_id: r for r in queries.sharded_documents(spark, str(tmp_path)).collect()}
+    assert {r.doc_id: (r.source, r.text) for r in placed[0].collect()} == {1: ("web", "one text"), 2: ("web", None)}
+    assert rows[1]["size"] == 16 and rows[2]["size"] == 8 and rows[2].text_crc32 == 0
