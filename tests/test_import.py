@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,3 +192,15 @@ def test_outcomes_are_the_same_after_a_stop_and_a_rerun(spark, users, stop_first
         assert [(r.user_id, r.batch_id) for r in facts(spark, ws).collect()] == [(1, "B2")]
         log = ingest.collapse_run_log(spark.read.parquet(ws.table("log")))
         assert {r.status for r in log.filter("batch_id = 'B1' AND status <> 'RUNNING'").collect()} == {"FAILED"}
+
+
+def test_staged_rows_are_shuffled_once_to_choose_the_facts(spark, users):
+    stg = staged(spark, [(1, "B1", "STU001", 9, 0, "DEV-A", "IN", 1), (2, "B2", "STU001", 9, 0, "DEV-A", "in", 2)])
+    log, none = spark.createDataFrame([], IMPORT_LOG), spark.createDataFrame([], FACT_PUNCH)
+    plan = ingest.plan_import(spark, stg, users, log, none, NOW)
+    assert [r.batch_id for r in plan.facts.collect()] == ["B1"]
+    text = plan.facts._jdf.queryExecution().executedPlan().toString()
+    # One exchange of the staged rows, and one of the stored facts they are compared with.
+    dealt_by = set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text))
+    assert sorted(re.sub(r"#\d+L?", "", x) for x in dealt_by) == [", ".join(ingest.EVENT_KEY)] * 2
+    plan.cached.unpersist()
