@@ -120,3 +120,41 @@ def test_rows_that_arrive_after_their_upload_settled_are_imported(spark):
     import_stream.import_settled(spark, ws.table("landing"), users, ws.table("facts"), ws.table("log"), NOW, None)
     got = sorted((r.user_id, r.batch_id) for r in spark.read.schema(FACT_PUNCH).parquet(ws.table("facts")).collect())
     assert got == [(1, "B1"), (1, "B2"), (2, "B1")]
+
+
+def test_late_rows_withdraw_the_facts_of_an_upload_that_they_make_fail(spark):
+    """B1's last row repeats its first event, long after B2 and B3 with the same events; made up for the test."""
+    users = spark.createDataFrame([(1, "STU001"), (2, "STU002")], "user_id long, external_ref string")
+    row = lambda sid, batch, card, hour, load: (sid, batch, card, T(2026, 5, 1, hour, 0, 0), "G", "IN", T(2026, 5, load, 1, 0, 0))
+    parts = [
+        [row(1, "B0", "STU001", 7, 2), row(2, "B1", "STU001", 9, 2), row(3, "B1", "STU002", 9, 2)],
+        [row(4, "B2", "STU001", 9, 4), row(5, "B3", "STU002", 9, 4), row(6, "B3", "STU002", 9, 4), row(7, "B0", "STU001", 8, 4)],
+        [row(8, "B4", "STU001", 12, 6), row(9, "B1", "STU001", 9, 6)],
+    ]
+    ws = Workspace(spark)
+    paths = [ws.table(x) for x in ("landing", "facts", "log")]
+    done = (10, "B0", ingest.IMPORT_OPERATION, None, NOW, NOW, ingest.COMPLETED, 1, None, "by hand", 1)
+    for path in (paths[2], ws.table("batch_log")):
+        spark.createDataFrame([done], RUN_LOG_EVENTS).write.parquet(path)
+    for part in parts:
+        spark.createDataFrame(part, PUNCH_RAW).coalesce(1).write.mode("append").parquet(ws.table("arrivals"))
+        import_stream.run_import_stream(
+            spark, ws.table("arrivals"), users, paths[0], *paths[1:], ws.table("ckpt"), NOW, drain=part is parts[-1]
+        )
+    staged = spark.createDataFrame(sum(parts, []), PUNCH_RAW)
+    ingest.run_import(spark, staged, users, ws.table("batch_facts"), ws.table("batch_log"), NOW)
+    rows = lambda facts: sorted((r.user_id, r.punch_at.hour, r.batch_id) for r in facts.collect())
+    got = rows(import_stream.stored_facts(spark, paths[1]))
+    assert got == rows(spark.read.schema(FACT_PUNCH).parquet(ws.table("batch_facts"))) == [(1, 9, "B2"), (1, 12, "B4")]
+
+
+def test_a_stop_leaves_no_facts_of_an_upload_that_fails_later(spark):
+    """B1's facts are stored but not logged when its first event comes again; made up for the test."""
+    users = spark.createDataFrame([(1, "STU001")], "user_id long, external_ref string")
+    row = lambda sid: (sid, "B1", "STU001", T(2026, 5, 1, 9, 0, 0), "G", "IN", T(2026, 5, 2, 1, 0, 0))
+    ws = Workspace(spark)
+    args = (users, ws.table("facts"), ws.table("log"), NOW, None)
+    for sid, stop in ((1, True), (2, False)):
+        spark.createDataFrame([row(sid)], PUNCH_RAW).write.parquet(ws.table(f"landing/epoch={sid}"))
+        import_stream.import_settled(spark, ws.table("landing"), *args, stop_after_facts=stop)
+    assert import_stream.stored_facts(spark, ws.table("facts")).isEmpty()
