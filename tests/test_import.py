@@ -200,7 +200,21 @@ def test_staged_rows_are_shuffled_once_to_choose_the_facts(spark, users):
     plan = ingest.plan_import(spark, stg, users, log, none, NOW)
     assert [r.batch_id for r in plan.facts.collect()] == ["B1"]
     text = plan.facts._jdf.queryExecution().executedPlan().toString()
-    # One exchange of the staged rows, and one of the stored facts they are compared with.
+    # One exchange of the staged rows and the stored facts they are compared with; the write by date needs no other.
     dealt_by = set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text))
-    assert sorted(re.sub(r"#\d+L?", "", x) for x in dealt_by) == [", ".join(ingest.EVENT_KEY)] * 2
+    assert [re.sub(r"#\d+L?", "", x) for x in dealt_by] == ["punch_date, _part"]
     plan.cached.unpersist()
+
+
+def test_a_busy_date_is_cut_into_parts_without_losing_or_repeating_events(spark, users, monkeypatch):
+    monkeypatch.setattr(ingest, "DATE_ROWS", (2, 5))
+    ws = Workspace(spark)
+    rows = [(i, f"B{i % 3}", "STU001", 9 + i % 8, i % 60, "DEV-A", "IN", 1 + i % 3) for i in range(1, 41)]
+    again = [(100 + i, "B9", *row[2:7], 9) for i, row in enumerate(rows)]
+    stg = staged(spark, rows + again)
+    for stop in (True, False, False):
+        run(spark, ws, stg.filter("batch_id <> 'B9'") if stop else stg, users, stop_after_facts=stop)
+        stored = facts(spark, ws)
+        assert stored.count() == stored.select(*ingest.EVENT_KEY).distinct().count() == 40
+        assert stored.filter("batch_id = 'B9'").isEmpty()
+        assert len(stored.inputFiles()) > 1
