@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.operators.joins import hot_keys, lookup_join
+from gatehouse.operators.joins import FEW_ROWS, hot_keys, lookup_join
 from gatehouse.schemas import DAILY_ATTENDANCE
 
 # Thresholds of the status rules.
@@ -150,6 +150,8 @@ def handled_night(first_loaded_at: Column, first_night: dt.date) -> Column:
 
 
 def _with_upload(facts: DataFrame, batches: DataFrame, cols: list[str]) -> DataFrame:
+    if batches.count() <= FEW_ROWS:
+        return facts.join(F.broadcast(batches.select("batch_id", *cols)), "batch_id").select(*facts.columns, *cols)
     n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     per_upload = facts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
     hot = hot_keys(per_upload, "batch_id", "_n", n)

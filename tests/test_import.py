@@ -218,3 +218,13 @@ def test_a_busy_date_is_cut_into_parts_without_losing_or_repeating_events(spark,
         assert stored.count() == stored.select(*ingest.EVENT_KEY).distinct().count() == 40
         assert stored.filter("batch_id = 'B9'").isEmpty()
         assert len(stored.inputFiles()) > 1
+
+
+def test_uploads_are_looked_up_where_the_facts_lie(spark):
+    rows = [(1, T(2026, 5, 10, 9, 0, 0), "G", "IN", "B1", "x", NOW, dt.date(2026, 5, 10))]
+    batches = spark.createDataFrame([("B1", T(2026, 5, 14, 1, 0, 0)), ("B2", NOW)], "batch_id string, first_loaded_at timestamp_ntz")
+    stored = spark.createDataFrame(rows, FACT_PUNCH)
+    assert [tuple(r) for r in attendance.late_facts(stored, batches).collect()] == [(dt.date(2026, 5, 10), 1)]
+    seen = attendance.visible_nightly(stored, batches, dt.date(2026, 5, 10))
+    assert seen.isEmpty() and seen.columns == stored.columns
+    assert "Exchange hashpartitioning" not in seen._jdf.queryExecution().executedPlan().toString()
