@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.operators import attendance, ingest
+from gatehouse.operators.recovery import recoverable_events
 from gatehouse.plans.attendance import close_night
 from gatehouse.plans.imports import upload_outcomes
 from gatehouse.schemas import FACT_PUNCH, IMPORT_LOG, PUNCH_RAW, RUN_LOG_EVENTS
@@ -228,3 +229,18 @@ def test_uploads_are_looked_up_where_the_facts_lie(spark):
     seen = attendance.visible_nightly(stored, batches, dt.date(2026, 5, 10))
     assert seen.isEmpty() and seen.columns == stored.columns
     assert "Exchange hashpartitioning" not in seen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recovery_passes_over_rows_that_are_facts_already(spark, users):
+    """B1 is complete but for a mistyped card; B2 failed. Made up for the test."""
+    stg = staged(spark, [
+        (1, "B1", "STU001", 9, 0, "G", "IN", 1), (2, "B1", "stu002", 9, 5, "G", "IN", 1), (3, "B1", "stu001", 9, 0, "G", "IN", 1),
+        (4, "B2", "STU002", 10, 0, "G", "IN", 2), (5, "B2", "STU002", 10, 0, "G", "IN", 2),
+    ])
+    stored = spark.createDataFrame([(1, T(2026, 5, 10, 9, 0, 0), "G", "IN", "B1", "x", NOW, dt.date(2026, 5, 10))], FACT_PUNCH)
+    completed = spark.createDataFrame([("B1",)], "batch_id string")
+    found = recoverable_events(stg, users, stored, completed)
+    assert sorted((r.user_id, r.punch_at.hour, r.batch_id, r.cause) for r in found.collect()) == [
+        (2, 9, "B1", "card_spelling"), (2, 10, "B2", "failed_upload"),
+    ]
+    assert "LeftSemi, BuildRight" in found._jdf.queryExecution().executedPlan().toString()
