@@ -207,6 +207,18 @@ def test_staged_rows_are_shuffled_once_to_choose_the_facts(spark, users):
     plan.cached.unpersist()
 
 
+def test_choosing_the_facts_sorts_them_for_the_write(spark, users):
+    """Grouping events and writing them by date need the same order: they are sorted once."""
+    stg = staged(spark, [(1, "B1", "STU001", 9, 0, "DEV-A", "IN", 1), (2, "B2", "STU001", 9, 0, "DEV-A", "in", 2)])
+    log, none = spark.createDataFrame([], IMPORT_LOG), spark.createDataFrame([], FACT_PUNCH)
+    plan = ingest.plan_import(spark, stg, users, log, none, NOW)
+    written = plan.facts.drop("row_hash").sortWithinPartitions("punch_date", "user_id", "punch_at")
+    written.collect()
+    final = written._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].split("InMemoryRelation")[0]
+    assert len(re.findall(r"\bSort \[", final)) == 1
+    plan.cached.unpersist()
+
+
 def test_a_busy_date_is_cut_into_parts_without_losing_or_repeating_events(spark, users, monkeypatch):
     monkeypatch.setattr(ingest, "DATE_ROWS", (2, 5))
     ws = Workspace(spark)
