@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.attendance import minutes_between
+from gatehouse.operators.joins import hot_keys
+from gatehouse.workspace import checkpointed
 
 
 def visits(facts: DataFrame) -> DataFrame:
@@ -13,13 +15,31 @@ def visits(facts: DataFrame) -> DataFrame:
 
     A user's punches are ordered by time, at the same second IN before OUT and
     then by device. Any other punch belongs to no visit. Midnight doesn't end
-    a visit. A card that punches for a large share of all users is cut into
-    days for the pairing; only each day's last punch looks for its partner on
-    the days after.
+    a visit. A card that punches for more than an average partition's share of
+    all punches is cut into days for the pairing; only each day's last punch
+    looks for its partner on the days after.
     """
     order = ["punch_at", "direction", "device_id"]
-    day = Window.partitionBy("user_id", "punch_date").orderBy(*order)
-    punch = F.struct("punch_at", "direction", "device_id")
+    punch = F.struct(*order)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    per_user = facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    busy = checkpointed(hot_keys(per_user, "user_id", "_n", partitions))
+    next_of_user = F.lead(punch).over(Window.partitionBy("user_id").orderBy(*order))
+    if busy.isEmpty():
+        whole = facts.select("user_id", *order, next_of_user.alias("next"))
+    else:
+        others = facts.join(F.broadcast(busy), "user_id", "left_anti").select("user_id", *order, next_of_user.alias("next"))
+        whole = others.union(_paired_by_day(facts.join(F.broadcast(busy), "user_id"), order))
+    return whole.filter((F.col("direction") == "IN") & (F.col("next.direction") == "OUT")).select(
+        "user_id", F.col("punch_at").alias("in_at"), F.col("next.punch_at").alias("out_at"), F.col("device_id").alias("in_device"),
+        F.col("next.device_id").alias("out_device"),
+        minutes_between(F.col("punch_at"), F.col("next.punch_at")).cast("int").alias("duration_minutes"),
+    )
+
+
+def _paired_by_day(facts: DataFrame, order: list[str]) -> DataFrame:
+    """Each punch with the user's ``next`` one, where no task gets more than one day of a user."""
+    punch, day = F.struct(*order), Window.partitionBy("user_id", "punch_date").orderBy(*order)
     paired = facts.select(
         "user_id", "punch_date", *order, F.lead(punch).over(day).alias("next"), F.first(punch).over(day).alias("_first")
     )
@@ -27,11 +47,7 @@ def visits(facts: DataFrame) -> DataFrame:
     ends = paired.filter(F.col("next").isNull())
     after = F.lead("_first").over(Window.partitionBy("user_id").orderBy("punch_date"))
     whole = paired.filter(F.col("next").isNotNull()).union(ends.withColumn("next", after))
-    return whole.filter((F.col("direction") == "IN") & (F.col("next.direction") == "OUT")).select(
-        "user_id", F.col("punch_at").alias("in_at"), F.col("next.punch_at").alias("out_at"), F.col("device_id").alias("in_device"),
-        F.col("next.device_id").alias("out_device"),
-        minutes_between(F.col("punch_at"), F.col("next.punch_at")).cast("int").alias("duration_minutes"),
-    )
+    return whole.select("user_id", *order, "next")
 
 
 def peak_occupancy(visits: DataFrame) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
+from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.operators import attendance
+from gatehouse.operators import attendance, visits
 from gatehouse.plans import attendance as jobs
 from gatehouse.plans.common import SPAN_END, SPAN_START, table
 from gatehouse.workspace import Workspace
@@ -47,3 +51,22 @@ def test_reclose_of_late_days_catches_up_with_a_full_close(spark, sf001):
     assert after.exceptAll(full).count() == 0 and full.exceptAll(after).count() == 0
     untouched = before.join(late, "attendance_date", "left_anti").select(*after.columns)
     assert untouched.exceptAll(after).count() == 0
+
+
+@pytest.mark.parametrize(("busy", "exchanges"), [(0, 1), (300, 3)])
+def test_visits_pair_each_in_with_the_next_out_and_cut_only_busy_cards_into_days(spark, busy, exchanges):
+    rng, rows = random.Random(7), set()
+    for user in range(60):
+        for _ in range(10 + busy * (user == 0)):
+            at = T(2026, 5, rng.randint(1, 28), rng.randint(0, 23), rng.choice([0, 30]))
+            rows.add((user, at, rng.choice(["G1", "G2"]), rng.choice(["IN", "OUT"]), at.date()))
+    facts = spark.createDataFrame(sorted(rows), "user_id long, punch_at timestamp_ntz, device_id string, direction string, punch_date date")
+    expected = []
+    for a, b in pairwise(sorted(rows, key=lambda r: (r[0], r[1], r[3], r[2]))):
+        if a[0] == b[0] and (a[3], b[3]) == ("IN", "OUT"):
+            expected.append((a[0], a[1], b[1], a[2], b[2], int((b[1] - a[1]).total_seconds() // 60)))
+    found = visits.visits(facts)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    # Ordinary cards are shuffled and sorted once, by user; a busy one also by day, and again for its days' ends.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan))) == exchanges
