@@ -58,8 +58,10 @@ def peak_occupancy(visits: DataFrame) -> DataFrame:
     all that is added up in order. A visit of no duration is never under way.
     """
     long = visits.filter("out_at > in_at")
-    moves = long.select(F.col("in_at").alias("at"), F.lit(1).alias("n")).union(long.select("out_at", F.lit(-1)))
-    moves = moves.groupBy("at").agg(F.sum("n").alias("n")).withColumn("visit_date", F.to_date("at"))
+    both = F.array(F.struct(F.col("in_at").alias("at"), F.lit(1).alias("n")), F.struct(F.col("out_at").alias("at"), F.lit(-1).alias("n")))
+    # At most a row per second, kept because it is used several times: the visits behind it are made only once.
+    moves = checkpointed(long.select(F.inline(both)).groupBy("at").agg(F.sum("n").alias("n")))
+    moves = moves.withColumn("visit_date", F.to_date("at"))
     changes = moves.groupBy("visit_date").agg(F.sum("n").alias("change"))
     dates = changes.agg(F.min("visit_date").alias("a"), F.max("visit_date").alias("b")).dropna()
     dates = dates.select(F.explode(F.sequence("a", "b")).alias("visit_date"))

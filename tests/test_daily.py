@@ -70,3 +70,20 @@ def test_visits_pair_each_in_with_the_next_out_and_cut_only_busy_cards_into_days
     # Ordinary cards are shuffled and sorted once, by user; a busy one also by day, and again for its days' ends.
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert len(set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan))) == exchanges
+
+
+def test_peaks_are_found_with_the_visits_made_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    at = lambda day, hour: T(2026, 5, day, hour)
+    rows = [(at(1, 9), at(1, 12)), (at(1, 10), at(3, 8)), (at(1, 12), at(1, 13)), (at(2, 5), at(2, 5))]
+    stays = spark.createDataFrame(rows, "in_at timestamp_ntz, out_at timestamp_ntz").coalesce(1)
+    peaks = visits.peak_occupancy(stays.mapInArrow(counted, stays.schema))
+    expected = [(D(2026, 5, 1), 2, at(1, 10)), (D(2026, 5, 2), 1, at(2, 0)), (D(2026, 5, 3), 1, at(3, 0))]
+    assert sorted(map(tuple, peaks.collect())) == expected
+    assert seen.value == len(rows)
